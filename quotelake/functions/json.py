@@ -38,7 +38,7 @@ def is_json_object(text: Column | str) -> Column:
     return json_object_map(text).isNotNull()
 
 
-def parse_quote(text: Column | str) -> Column:
+def parse_quote(text: Column | str, extra: tuple[tuple[str, T.DataType], ...] = ()) -> Column:
     """Decode message text into the fixed seven-field quote, permissively.
 
     * null, empty or unparsable text, or JSON that is not an object -> null quote;
@@ -52,15 +52,24 @@ def parse_quote(text: Column | str) -> Column:
 
     The object check parses a second time only for the few records the quote
     parse flags as corrupt, so clean records are parsed once.
+
+    ``extra`` adds more top-level fields as ``(name, DataType)``, decoded by
+    the same rules in the same parse.
     """
     text = _col(text)
-    parsed = F.from_json(text, _QUOTE_WITH_CORRUPT, _PARSE_OPTIONS)
-    quote = F.struct(*[parsed[n].alias(n) for n in QUOTE_NAMES])
+    schema, out_type = _QUOTE_WITH_CORRUPT, QUOTE
+    if extra:
+        extra_fields = [T.StructField(n, t, True) for n, t in extra]
+        schema = T.StructType(list(QUOTE.fields) + extra_fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+        out_type = T.StructType(list(QUOTE.fields) + extra_fields)
+    names = [f.name for f in out_type.fields]
+    parsed = F.from_json(text, schema, _PARSE_OPTIONS)
+    quote = F.struct(*[parsed[n].alias(n) for n in names])
     return (
-        F.when(parsed.isNull(), F.lit(None).cast(QUOTE))
+        F.when(parsed.isNull(), F.lit(None).cast(out_type))
         .when(parsed[_CORRUPT].isNull(), quote)
         .when(is_json_object(text), quote)
-        .otherwise(F.lit(None).cast(QUOTE))
+        .otherwise(F.lit(None).cast(out_type))
     )
 
 

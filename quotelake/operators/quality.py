@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.functions.json import parse_quote, value_text
 from quotelake.schemas import POSITION, QUOTE_NAMES, TOPIC_PREFIX
@@ -31,25 +32,32 @@ def reason_column(value: Column, topic: Column, quote: Column) -> Column:
     )
 
 
-def validated(messages: DataFrame, keep: tuple[str, ...] = ("timestamp",)) -> DataFrame:
+def validated(
+    messages: DataFrame, keep: tuple[str, ...] = ("timestamp",), extra: tuple[tuple[str, T.DataType], ...] = ()
+) -> DataFrame:
     """Position, ``keep`` columns, the decoded quote's fields and ``reason`` per message row."""
-    q = parse_quote(value_text("value"))
+    q = parse_quote(value_text("value"), extra)
     df = messages.select(*POSITION, *keep, F.col("value"), q.alias("quote"))
     return df.select(
         *POSITION,
         *keep,
         reason_column(F.col("value"), F.col("topic"), F.col("quote")).alias("reason"),
-        *[F.col("quote")[n].alias(n) for n in QUOTE_NAMES],
+        *[F.col("quote")[n].alias(n) for n in (*QUOTE_NAMES, *[e for e, _ in extra])],
     )
 
 
-def ok_quotes(messages: DataFrame, keep: tuple[str, ...] = ("timestamp",), dedup: bool = True) -> DataFrame:
+def ok_quotes(
+    messages: DataFrame,
+    keep: tuple[str, ...] = ("timestamp",),
+    dedup: bool = True,
+    extra: tuple[tuple[str, T.DataType], ...] = (),
+) -> DataFrame:
     """Usable messages (reason ``ok``), decoded, one row per position when ``dedup``."""
-    df = validated(messages, keep).where(F.col("reason") == OK).drop("reason")
+    df = validated(messages, keep, extra).where(F.col("reason") == OK).drop("reason")
     return distinct_messages(df) if dedup else df
 
 
-def clean_quotes(messages: DataFrame) -> DataFrame:
+def clean_quotes(messages: DataFrame, extra: tuple[tuple[str, T.DataType], ...] = ()) -> DataFrame:
     """One row per (id, last_updated) among usable messages.
 
     The fields come from the earliest message in arrival order; ``n_copies``
@@ -57,8 +65,9 @@ def clean_quotes(messages: DataFrame) -> DataFrame:
     The position dedup and the pair grouping both aggregate partially before
     their shuffle, and move only the narrow decoded columns.
     """
-    ok = ok_quotes(messages, keep=("timestamp",))
+    ok = ok_quotes(messages, keep=("timestamp",), extra=extra)
     fields = ("symbol", "name", "current_price", "market_cap", "total_volume", "topic", "partition", "offset")
+    fields += tuple(e for e, _ in extra)
     first = F.min_by(F.struct(*[F.col(c) for c in fields]), arrival_order())
     out = ok.groupBy("id", "last_updated").agg(first.alias("_f"), F.count(F.lit(1)).alias("n_copies"))
     return out.select("id", "last_updated", *[F.col("_f")[c].alias(c) for c in fields], "n_copies")

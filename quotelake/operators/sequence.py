@@ -14,7 +14,7 @@ adaptive execution turns the join into a broadcast after measuring it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,9 +84,9 @@ def with_running(
     """
     keys, part = list(keys), list(keys) + [bucket]
     agg = {"max": F.max, "sum": F.sum}[how]
-    summary = df.groupBy(*part).agg(agg(col).alias("_b"))
+    summary = df.groupBy(*part).agg(agg(col).alias("_bucket_agg"))
     ws = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*part, agg("_b").over(ws).alias("_carry"))
+    summary = summary.select(*part, agg("_bucket_agg").over(ws).alias("_carry"))
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     local = agg(col).over(w)
     joined = df.join(summary, part, "left")
@@ -133,3 +133,95 @@ def nearest_rank(
         t = F.col("_rank") == F.greatest(F.lit(1), F.floor((F.col("_n") * num + (den - 1)) / den))
         wanted = t if wanted is None else (wanted | t)
     return ranked.where(wanted).groupBy(group).agg(*picks)
+
+
+def range_window(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    window_seconds: int,
+    bucket_seconds: int,
+    aggs: dict[str, Callable[[Column], Column]],
+    value: str,
+) -> DataFrame:
+    """Aggregates of ``value`` over ``(t - window, t]`` per key, for every row.
+
+    Rows are split into ``(key, time bucket)`` partitions; each bucket also gets
+    the rows of the previous bucket that fall inside the window of its first
+    rows (the halo), so the frame is complete without one task per key. The
+    halo is ``window / bucket`` of the data; choose ``bucket >= window``.
+    """
+    if bucket_seconds < window_seconds:
+        raise ValueError("bucket_seconds must be at least window_seconds")
+    us = F.unix_micros(F.col(time_col))
+    bucket_us = bucket_seconds * 1_000_000
+    window_us = window_seconds * 1_000_000
+    b = F.floor(us / F.lit(bucket_us)).cast("long")
+    own = df.withColumn("_b", b).withColumn("_own", F.lit(True))
+    halo = (
+        df.withColumn("_b", b + 1)
+        .where(us > F.col("_b") * F.lit(bucket_us) - F.lit(window_us))
+        .withColumn("_own", F.lit(False))
+    )
+    both = own.unionByName(halo).withColumn("_us", us)
+    w = Window.partitionBy(*keys, "_b").orderBy("_us").rangeBetween(-(window_us - 1), 0)
+    out = both
+    for name, fn in aggs.items():
+        out = out.withColumn(name, fn(F.col(value)).over(w))
+    return out.where(F.col("_own")).drop("_b", "_own", "_us")
+
+
+def ema(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    value: str,
+    alpha: float,
+    bucket_seconds: int = 7 * 86_400,
+) -> DataFrame:
+    """Exponential moving average per key in time order: e1 = v1, ek = a*vk + (1-a)*e(k-1).
+
+    A recurrence has no built-in window function, so it runs in two levels:
+    each ``(key, bucket)`` computes its run from a zero start in pandas
+    (``applyInPandas``, one bucket per call); a second pass chains the bucket
+    ends per key over the small per-bucket table; each row then adds its decayed
+    carry-in: ``e = (1-a)^m * carry + local``.
+    """
+    decay = 1.0 - alpha
+    b = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    base = df.select(key, time_col, value).withColumn("_b", b)
+    key_type = df.schema[key].dataType.simpleString()
+    local_schema = f"{key} {key_type}, {time_col} timestamp, {value} double, _b long, _m long, _local double"
+
+    def local_run(pdf):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values(time_col, kind="stable")
+        v = pdf[value].to_numpy(dtype="float64")
+        # ewm with adjust=False is the same recurrence; a leading 0 makes it start from zero
+        run = pd.Series(np.concatenate([[0.0], v])).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+        pdf = pdf.assign(_m=np.arange(1, len(v) + 1, dtype="int64"), _local=run)
+        return pdf[[key, time_col, value, "_b", "_m", "_local"]]
+
+    local = base.groupBy(key, "_b").applyInPandas(local_run, local_schema)
+    ends = local.groupBy(key, "_b").agg(
+        F.max("_m").alias("_n"),
+        F.max_by("_local", "_m").alias("_end"),
+        F.min_by(F.col(value), F.col(time_col)).alias("_first"),
+    )
+    carry_schema = f"{key} {key_type}, _b long, _carry double"
+
+    def chain(pdf):
+        pdf = pdf.sort_values("_b", kind="stable")
+        carries = []
+        carry = float(pdf["_first"].iloc[0])  # e1 = v1 means a carry-in equal to v1
+        for n, end in zip(pdf["_n"], pdf["_end"]):
+            carries.append(carry)
+            carry = decay ** int(n) * carry + float(end)
+        return pdf.assign(_carry=carries)[[key, "_b", "_carry"]]
+
+    carries = ends.groupBy(key).applyInPandas(chain, carry_schema)
+    out = local.join(carries, [key, "_b"])
+    value_col = F.pow(F.lit(decay), F.col("_m").cast("double")) * F.col("_carry") + F.col("_local")
+    return out.select(key, time_col, value_col.alias("ema"))

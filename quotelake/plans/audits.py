@@ -208,8 +208,8 @@ def stale_assets(spark: SparkSession, root: str, max_age_minutes: int = 15) -> D
     """Each listed (not delisted) asset's newest clean quote time and whether it is stale."""
     listed = table(spark, root, LISTINGS).where(F.col("delisted_at").isNull()).select("asset_id")
     last = clean(spark, root).groupBy("id").agg(F.max("last_updated").alias("last_quote_at"))
-    ref = messages(spark, root).agg(F.max("timestamp").alias("ref"))
-    out = listed.join(last, listed["asset_id"] == last["id"], "left").crossJoin(F.broadcast(ref))
+    ref = messages(spark, root).agg(F.max("timestamp")).scalar()
+    out = listed.join(last, listed["asset_id"] == last["id"], "left").withColumn("ref", ref)
     stale = F.col("last_quote_at").isNull() | (
         F.col("last_quote_at") < F.col("ref") - F.expr(f"INTERVAL {int(max_age_minutes)} MINUTES")
     )

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.schemas import ENVELOPE, POSITION
+from quotelake.schemas import ENVELOPE, ENVELOPE_NAMES, POSITION
 
 
 def _stream_location(path: str) -> tuple[str, str | None]:
@@ -48,6 +48,8 @@ def read_topic_log(
         df = reader.parquet(folder)
     else:
         df = spark.read.schema(ENVELOPE).parquet(path)
+    # a log folder may carry more partition folders (such as a publishing batch)
+    df = df.select(*ENVELOPE_NAMES)
     if topics is not None:
         df = df.where(topic_in(topics))
     return df
