@@ -320,3 +320,12 @@ def sampled_quotes(spark: SparkSession, root: str, fraction: float = 0.01, seed:
     scale = 1 << 30
     h = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.col("last_updated")), F.lit(scale))
     return s.where(h < F.lit(int(fraction * scale))).select("id", "last_updated", "current_price", "market_cap", "total_volume")
+
+
+# Reference SQL (DuckDB dialect) for the heavy-topic report: exact counts of
+# distinct messages, which meet the approximation bounds trivially.
+HEAVY_TOPICS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM quote_messages),
+c AS (SELECT topic, count(*) AS n FROM d GROUP BY topic)
+SELECT topic, CAST(n AS DOUBLE) AS approx_count FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
+"""

@@ -257,3 +257,72 @@ def late_quote_report(spark: SparkSession, root: str) -> DataFrame:
         *POSITION, "id", "last_updated", "newest_before",
         seconds_between("newest_before", "last_updated").alias("behind_seconds"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# for the jobs above whose result plain SQL can state. Tests compare the jobs
+# with these.
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS n_messages,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS n_missing
+FROM quote_messages
+GROUP BY topic, "partition"
+"""
+
+PARTITION_BACKSTEPS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM quote_messages),
+s AS (
+  SELECT *, lag("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM m
+)
+SELECT topic, "partition", count(*) AS n_messages,
+       count(*) FILTER (WHERE "timestamp" < prev) AS n_backsteps,
+       coalesce(max((epoch_us(prev) - epoch_us("timestamp")) / 1e6) FILTER (WHERE "timestamp" < prev), 0.0)
+         AS max_backstep_seconds
+FROM s
+GROUP BY topic, "partition"
+"""
+
+DUPLICATE_VALUES_SQL = """
+WITH d AS (
+  SELECT DISTINCT topic, "partition", "offset", value, "timestamp"
+  FROM quote_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+)
+SELECT topic, value, count(*) AS n_messages, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM d
+GROUP BY topic, value
+HAVING count(*) >= 2
+"""
+
+SYMBOL_COLLISIONS_SQL = """
+SELECT lower(symbol) AS symbol, count(DISTINCT asset_id) AS n_assets, list_sort(list(DISTINCT asset_id)) AS asset_ids
+FROM asset_listings
+GROUP BY lower(symbol)
+HAVING count(DISTINCT asset_id) >= 2
+"""
+
+TOPIC_COMPACTION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM quote_messages WHERE key IS NOT NULL),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM d
+)
+SELECT topic, key, value, "partition", "offset", "timestamp" FROM l WHERE rn = 1 AND value IS NOT NULL
+"""
+
+HISTORY_COPIES_SQL = """
+SELECT currency, dates, price, volume, market_cap, count(*) AS n_copies
+FROM price_history
+GROUP BY currency, dates, price, volume, market_cap
+"""
+
+LATEST_FROM_HISTORY_SQL = """
+SELECT currency, dates AS "timestamp", price, volume, market_cap
+FROM price_history
+WHERE currency IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY currency
+  ORDER BY dates DESC NULLS LAST, price DESC NULLS LAST, volume DESC NULLS LAST, market_cap DESC NULLS LAST
+) = 1
+"""
