@@ -54,20 +54,38 @@ def parse_quote(text: Column | str, extra: tuple[tuple[str, T.DataType], ...] =
     parse flags as corrupt, so clean records are parsed once.
 
     ``extra`` adds more top-level fields as ``(name, DataType)``, decoded by
-    the same rules in the same parse.
+    the same rules in the same parse. Inside DataFrame jobs use
+    ``quotelake.operators.decode.with_quote``, which guarantees a single parse.
     """
     text = _col(text)
-    schema, out_type = _QUOTE_WITH_CORRUPT, QUOTE
-    if extra:
-        extra_fields = [T.StructField(n, t, True) for n, t in extra]
-        schema = T.StructType(list(QUOTE.fields) + extra_fields + [T.StructField(_CORRUPT, T.StringType(), True)])
-        out_type = T.StructType(list(QUOTE.fields) + extra_fields)
-    names = [f.name for f in out_type.fields]
-    parsed = F.from_json(text, schema, _PARSE_OPTIONS)
-    quote = F.struct(*[parsed[n].alias(n) for n in names])
+    return quote_from_raw(parse_raw(text, extra), text, extra)
+
+
+def quote_schema(extra: tuple[tuple[str, T.DataType], ...] = ()) -> tuple[T.StructType, T.StructType]:
+    """(parse schema with the corrupt-record column, decoded quote type)."""
+    extra_fields = [T.StructField(n, t, True) for n, t in extra]
+    out_type = T.StructType(list(QUOTE.fields) + extra_fields)
+    schema = T.StructType(list(out_type.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
+    return schema, out_type
+
+
+def parse_raw(text: Column | str, extra: tuple[tuple[str, T.DataType], ...] = ()) -> Column:
+    """The one ``from_json`` call of the decoding: fields plus the corrupt-record flag."""
+    schema, _ = quote_schema(extra)
+    return F.from_json(_col(text), schema, _PARSE_OPTIONS)
+
+
+def quote_from_raw(raw: Column, text: Column, extra: tuple[tuple[str, T.DataType], ...] = ()) -> Column:
+    """The decoded quote from ``parse_raw``'s result (see ``parse_quote`` for the rules).
+
+    Only records flagged corrupt are parsed again, to tell a wrongly typed field
+    inside a JSON object (kept) from text that is not a JSON object (null quote).
+    """
+    _, out_type = quote_schema(extra)
+    quote = F.struct(*[raw[f.name].alias(f.name) for f in out_type.fields])
     return (
-        F.when(parsed.isNull(), F.lit(None).cast(out_type))
-        .when(parsed[_CORRUPT].isNull(), quote)
+        F.when(raw.isNull(), F.lit(None).cast(out_type))
+        .when(raw[_CORRUPT].isNull(), quote)
         .when(is_json_object(text), quote)
         .otherwise(F.lit(None).cast(out_type))
     )

@@ -10,26 +10,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quotelake.functions.json import parse_quote, value_text
+from quotelake.functions.json import parse_raw, quote_from_raw, value_text
 from quotelake.schemas import HISTORY_MAPPING, LATEST_MAPPING, POSITION, QUOTE_NAMES
 
 
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Pin the decoded columns so later filters cannot re-run the JSON parse.
+
+    Catalyst pushes a filter below the projection that computes its columns by
+    substituting their expressions, which would evaluate ``from_json`` once in
+    the filter and again in the projection (and once more per reference). A
+    one-element ``inline`` generator is a boundary filters stay above, so every
+    message is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def decode_values(df: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """``value`` as UTF-8 text (``value_text``) beside the ``keep`` columns."""
     return df.select(*keep, value_text("value").alias("value_text"))
 
 
+def with_quote(
+    df: DataFrame, keep: Sequence[str], extra: tuple[tuple[str, T.DataType], ...] = (), value: str = "value"
+) -> DataFrame:
+    """``keep`` columns plus the decoded ``quote`` struct, each value parsed exactly once."""
+    texts = df.select(*keep, value_text(value).alias("_text"))
+    raw = parsed_once(texts.select(*keep, "_text", parse_raw(F.col("_text"), extra).alias("_raw")))
+    return raw.select(*keep, quote_from_raw(F.col("_raw"), F.col("_text"), extra).alias("quote"))
+
+
 def parse_quotes(df: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """The decoded ``quote`` struct beside the ``keep`` columns."""
-    return df.select(*keep, parse_quote(value_text("value")).alias("quote"))
+    return with_quote(df, keep)
 
 
 def flatten_quotes(df: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """The seven quote fields as columns beside ``keep``; the raw value is dropped.
 
-    The value is parsed once even though seven fields are read from it
-    (Catalyst collapses the projections around a single ``from_json``).
+    The value is parsed once even though seven fields are read from it.
     """
     return parse_quotes(df, keep).select(*keep, *[F.col("quote")[n].alias(n) for n in QUOTE_NAMES])
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.json import parse_quote, value_text
+from quotelake.operators.decode import with_quote
 from quotelake.schemas import POSITION, QUOTE_NAMES, TOPIC_PREFIX
 from quotelake.sources.topic_log import arrival_order, distinct_messages
 
@@ -15,11 +15,11 @@ REASONS = ("null_value", "bad_json", "missing_id", "topic_mismatch", "bad_price"
 OK = "ok"
 
 
-def reason_column(value: Column, topic: Column, quote: Column) -> Column:
-    """The first reason that applies to a message, or ``ok``."""
+def reason_column(empty: Column, topic: Column, quote: Column) -> Column:
+    """The first reason that applies to a message (``empty``: value null or empty), or ``ok``."""
     price = quote["current_price"]
     return (
-        F.when(value.isNull() | (F.length(value) == 0), F.lit("null_value"))
+        F.when(empty, F.lit("null_value"))
         .when(quote.isNull(), F.lit("bad_json"))
         .when(quote["id"].isNull(), F.lit("missing_id"))
         .when(topic != F.concat(F.lit(TOPIC_PREFIX), quote["id"]), F.lit("topic_mismatch"))
@@ -36,12 +36,12 @@ def validated(
     messages: DataFrame, keep: tuple[str, ...] = ("timestamp",), extra: tuple[tuple[str, T.DataType], ...] = ()
 ) -> DataFrame:
     """Position, ``keep`` columns, the decoded quote's fields and ``reason`` per message row."""
-    q = parse_quote(value_text("value"), extra)
-    df = messages.select(*POSITION, *keep, F.col("value"), q.alias("quote"))
+    flagged = messages.withColumn("_empty", F.col("value").isNull() | (F.length("value") == 0))
+    df = with_quote(flagged, (*POSITION, *keep, "_empty"), extra)
     return df.select(
         *POSITION,
         *keep,
-        reason_column(F.col("value"), F.col("topic"), F.col("quote")).alias("reason"),
+        reason_column(F.col("_empty"), F.col("topic"), F.col("quote")).alias("reason"),
         *[F.col("quote")[n].alias(n) for n in (*QUOTE_NAMES, *[e for e, _ in extra])],
     )
 

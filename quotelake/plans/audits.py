@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.json import json_object_map, parse_quote, value_text
+from quotelake.functions.json import json_object_map, value_text
 from quotelake.functions.time import seconds_between
-from quotelake.operators.decode import history_rows
+from quotelake.operators.decode import history_rows, parsed_once, with_quote
 from quotelake.operators.quality import ok_quotes, validated
 from quotelake.operators.sequence import nearest_rank, with_neighbors, with_running
 from quotelake.plans.common import LATEST_QUOTES, LISTINGS, PRICE_HISTORY, clean, messages, table
@@ -27,8 +27,7 @@ def clean_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 def null_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: distinct messages and the null count of each decoded quote field."""
-    log = messages(spark, root)
-    q = log.select(*POSITION, parse_quote(value_text("value")).alias("q"))
+    q = with_quote(messages(spark, root), POSITION).withColumnRenamed("quote", "q")
     q = distinct_messages(q.select(*POSITION, *[F.col("q")[n].isNull().alias(n) for n in QUOTE_NAMES]))
     return q.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -39,7 +38,7 @@ def null_field_profile(spark: SparkSession, root: str) -> DataFrame:
 def topic_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose decoded id differs from the id their topic names."""
     log = messages(spark, root)
-    q = log.select(*POSITION, parse_quote(value_text("value"))["id"].alias("id")).where(F.col("id").isNotNull())
+    q = with_quote(log, POSITION).select(*POSITION, F.col("quote.id").alias("id")).where(F.col("id").isNotNull())
     expected = F.when(F.col("topic").startswith(TOPIC_PREFIX), F.substring(F.col("topic"), len(TOPIC_PREFIX) + 1, 1 << 30))
     return distinct_messages(q.where(expected.isNull() | (expected != F.col("id"))))
 
@@ -84,7 +83,7 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Per top-level field name outside the quote schema: messages carrying it, first seen."""
     log = messages(spark, root)
     keys = F.map_keys(json_object_map(value_text("value")))
-    d = distinct_messages(log.select(*POSITION, "timestamp", keys.alias("keys")).where(F.col("keys").isNotNull()))
+    d = distinct_messages(parsed_once(log.select(*POSITION, "timestamp", keys.alias("keys"))).where(F.col("keys").isNotNull()))
     names = d.select("timestamp", F.explode(F.array_distinct("keys")).alias("field"))
     names = names.where(~F.col("field").isin(_QUOTE_NAME_SET))
     return names.groupBy("field").agg(F.count(F.lit(1)).alias("n_messages"), F.min("timestamp").alias("first_seen"))
