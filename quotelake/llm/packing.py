@@ -8,8 +8,10 @@ keeps many different gaps open, so that the next rest finds one it fills exactly
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -78,6 +80,17 @@ class Windows:
         return closed
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@functools.cache
+def encoder(tokenizer_file: str) -> Encoder:
+    """One encoder for all tasks that a worker process runs, with one thread: Spark runs the tasks side by side."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(tokenizer_file)
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers, with a memory of words.
 
@@ -94,13 +107,11 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        import numpy as np
-
         split = [self.BREAK.split(t) for t in texts]
         firsts = [s[0] for s in split]
-        unknown = list({w for s in split for w in s[1:]} - self.known.keys())
-        encoded = self.tokenizer.encode_batch(firsts + [" " + w for w in unknown], add_special_tokens=False)
-        ids = [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        unknown = list(set().union(*[s[1:] for s in split]) - self.known.keys())
+        encoded = self.tokenizer.encode_batch_fast(firsts + [" " + w for w in unknown], add_special_tokens=False)
+        ids = [pack_ids(e.ids) for e in encoded]
         new = dict(zip(unknown, ids[len(firsts) :]))
         if len(self.known) + len(new) <= REMEMBERED_WORDS:
             self.known.update(new)
@@ -138,7 +149,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 1024,
 
         kinds = [to_arrow_type(id_type), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"]
-        encoder, windows = Encoder(path), Windows(length)
+        encode, windows = encoder(path).encode, Windows(length)
         sequence = TaskContext.get().partitionId() << 33
         end = end_id.to_bytes(4, "little")
 
@@ -156,11 +167,11 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 1024,
             return pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(columns, kinds)], names=names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 out = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts)):
                     ids += end
                     document = (doc_id, len(ids) // 4)
                     whole = len(ids) // (4 * length) * length
