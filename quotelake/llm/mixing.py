@@ -122,10 +122,11 @@ def balance(sized: DataFrame, targets: DataFrame, cap: int, tolerance: float = 1
     ).drop("of", "squares")
 
 
-def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), cap: int = 3) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), cap: int = 3, words_in: Column | None = None) -> DataFrame:
     """How often a mix of the sources takes each document.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``. Returns ``row`` (the whole
+    ``docs`` has ``doc_id``, ``source`` and ``text``, or instead of the text whatever
+    ``words_in`` computes each document's number of words from. Returns ``row`` (the whole
     document as a struct, so that no column name can clash), ``size`` (words),
     ``source_size``, ``target`` (both of the document's source) and ``copies``,
     0 to ``cap``. Documents are rounded in groups of about ``ROUNDED_TOGETHER``,
@@ -137,7 +138,7 @@ def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), cap: int = 3) -> Da
     Null sources form a source of their own. Repeated rows count as documents.
     An empty table gives an empty result.
     """
-    whole = docs.select(F.struct("*").alias("row"), F.col("source").alias("source"), word_count(F.col("text")).alias("size"))
+    whole = docs.select(F.struct("*").alias("row"), F.col("source").alias("source"), (word_count(F.col("text")) if words_in is None else words_in).alias("size"))
     sized = stored(whole.select("source", "size"), "mix-documents")
     tilts = balance(sized, source_targets(sized, weights, cap), cap).withColumnRenamed("source", "of")
     rated = whole.join(tilts, F.col("source").eqNullSafe(F.col("of"))).withColumn(

@@ -14,7 +14,8 @@ ADDRESS_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("exam
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 takes from each document."""
-    mixed = mixing.mix(read_table(spark, root, "documents").select("doc_id", "source", "text"))
+    docs = read_table(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    mixed = mixing.mix(docs, words_in=F.col("words"))
     return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
