@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 #: Partly filled windows that a task keeps; beyond that it cuts their documents anew into full ones.
 OPEN_WINDOWS = 4096
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 600_000
 
 
 class Windows:
@@ -112,12 +112,12 @@ class Encoder:
         unknown = list(set().union(*[s[1:] for s in split]) - self.known.keys())
         encoded = self.tokenizer.encode_batch_fast(firsts + [" " + w for w in unknown], add_special_tokens=False)
         ids = [pack_ids(e.ids) for e in encoded]
-        new = dict(zip(unknown, ids[len(firsts) :]))
-        if len(self.known) + len(new) <= REMEMBERED_WORDS:
-            self.known.update(new)
-        known = self.known.get
+        self.known.update(zip(unknown, ids[len(firsts) :]))
         for first, s in zip(ids, split):
-            yield first + b"".join([known(w) or new[w] for w in s[1:]])
+            yield first + b"".join(map(self.known.__getitem__, s[1:]))
+        if len(self.known) > REMEMBERED_WORDS:
+            for word in unknown:
+                del self.known[word]
 
 
 def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 1024, end_id: int = 0) -> DataFrame:
