@@ -224,7 +224,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     groups = stored(connected_components(candidates), "candidates").withColumnsRenamed({"id": "copy_of"})
 
     members = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("texts")), "component")
-    bodies = worded.select("copy_of", "text").join(members, "copy_of").dropDuplicates(["copy_of"])
+    # Members grow with the input, so they are never broadcast: the plan is the same at every size.
+    bodies = worded.select("copy_of", "text").join(members.hint("merge"), "copy_of").dropDuplicates(["copy_of"])
     compared = stored(
         _in_blocks(bodies, "component").groupBy("component", "low", "high").applyInPandas(_compare(similarity), "copy_of binary, links long, root binary"),
         "links",
