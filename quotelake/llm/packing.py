@@ -8,6 +8,7 @@ keeps many different gaps open, so that the next rest finds one it fills exactly
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
 import re
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 OPEN_WINDOWS = 4096
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 600_000
+#: How byte-level vocabularies of this kind split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Windows:
@@ -80,18 +83,13 @@ class Windows:
         return closed
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 @functools.cache
-def encoder(tokenizer_file: str) -> Encoder:
-    """One encoder for all tasks that a worker process runs, with one thread: Spark runs the tasks side by side."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(tokenizer_file)
+def encoder(ranks_file: str) -> Encoder:
+    """One encoder for all tasks that a worker process runs."""
+    return Encoder(ranks_file)
 
 
-class Encoder:
+class Encoder(dict):
     """Token ids of texts as little-endian 32-bit numbers, with a memory of words.
 
     The tokenizer splits a text before every single space that stands between two
@@ -100,32 +98,34 @@ class Encoder:
 
     BREAK = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks_file: str):
+        import tiktoken
+
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokenizer = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+    def __missing__(self, word: str) -> bytes:
+        ids = self.ids(" " + word)
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [self.BREAK.split(t) for t in texts]
-        firsts = [s[0] for s in split]
-        unknown = list(set().union(*[s[1:] for s in split]) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(firsts + [" " + w for w in unknown], add_special_tokens=False)
-        ids = [pack_ids(e.ids) for e in encoded]
-        self.known.update(zip(unknown, ids[len(firsts) :]))
-        for first, s in zip(ids, split):
-            yield first + b"".join(map(self.known.__getitem__, s[1:]))
-        if len(self.known) > REMEMBERED_WORDS:
-            for word in unknown:
-                del self.known[word]
+    def encode(self, text: str) -> bytes:
+        first, *words = self.BREAK.split(text)
+        return self.ids(first) + b"".join(map(self.__getitem__, words))
 
 
-def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 1024, end_id: int = 0) -> DataFrame:
+def pack(docs: DataFrame, ranks_file: str | None = None, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Packs documents into sequences of ``length`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``. A document's tokens are those of
-    ``tokenizer_file`` (default: ``byte_bpe_50k.json`` in the folder that the
-    environment variable TOKENIZER_DIR names; every executor needs the file) and
+    ``ranks_file``, a byte-level vocabulary (default: ``byte_bpe_50k.tiktoken`` in the
+    folder that the environment variable TOKENIZER_DIR names; every executor needs it), and
     ``end_id``. Returns a row per piece of a document: ``doc_id``, ``start`` (tokens
     of its document before it), ``length``, ``doc_tokens``, ``sequence_id``,
     ``offset`` (tokens before it in its sequence) and ``tokens``, its ids as
@@ -138,7 +138,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 1024,
     Null and empty texts are one ``end_id``. Repeated rows are packed each. An
     empty table gives an empty result.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     id_type = docs.schema["doc_id"].dataType
     schema = f"doc_id {id_type.simpleString()}, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
@@ -168,11 +168,9 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 1024,
 
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                out = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts)):
-                    ids += end
+                part, out = batch.slice(at, 512), []
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                    ids = encode(text or "") + end
                     document = (doc_id, len(ids) // 4)
                     whole = len(ids) // (4 * length) * length
                     for start in range(0, whole, length):
