@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.operators.decode import history_rows
 from quotelake.operators.produce import (
@@ -22,11 +23,11 @@ from quotelake.operators.produce import (
 )
 from quotelake.functions.json import parse_quote, value_text
 from quotelake.plans.common import LATEST_QUOTES, MESSAGES, PRICE_HISTORY, SNAPSHOTS, messages, table
-from quotelake.schemas import POSITION, TRACKED_TOPICS
+from quotelake.schemas import ENVELOPE, POSITION, TRACKED_TOPICS
 from quotelake.session import new_work_dir, use_utc
 from quotelake.sinks import topic_log
 from quotelake.plans.decoding import tracked_latest
-from quotelake.sinks.tables import BatchTable, VersionedTable, exists, list_children
+from quotelake.sinks.tables import BatchTable, VersionedTable, list_children
 from quotelake.sources.snapshots import distinct_snapshots, read_snapshots
 from quotelake.sources.topic_log import distinct_messages
 from quotelake.sources.tables import table_path
@@ -108,7 +109,7 @@ def publish_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_published(spark: SparkSession, log_path: str) -> DataFrame:
-    if not exists(spark, log_path):
+    if not topic_log.has_messages(spark, log_path):
         return spark.createDataFrame([], "snapshot_id bigint, pos int, topic string, value binary")
     return topic_log.read_log(spark, log_path)
 
@@ -142,8 +143,9 @@ def _log(root: str) -> list[str]:
 def _scan(spark: SparkSession, root: str, topics, job: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, job)
-    drain(topic_stream(spark, _log(root), topics), f"{work}/checkpoint", sink_path=f"{work}/out")
-    return spark.read.parquet(f"{work}/out")
+    stream = topic_stream(spark, _log(root), topics)
+    drain(stream, f"{work}/checkpoint", sink_path=f"{work}/out")
+    return spark.read.schema(stream.schema).parquet(f"{work}/out")
 
 
 def topic_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +162,7 @@ def foreach_batch(spark: SparkSession, root: str) -> DataFrame:
     """Positions handed to a per-batch callback over the tracked topics' stream."""
     use_utc(spark)
     work = new_work_dir(spark, "foreach_batch")
-    seen = BatchTable(f"{work}/delivered")
+    seen = BatchTable(f"{work}/delivered", StructType([f for f in ENVELOPE.fields if f.name in POSITION]))
     drain(topic_stream(spark, _log(root), TRACKED_TOPICS), f"{work}/checkpoint", foreach_batch=PositionRecorder(seen))
     return seen.read(spark).select(*POSITION)
 
@@ -206,8 +208,11 @@ def _latest_job(spark: SparkSession, root: str, job: str, **upserter_args) -> tu
 
 
 def latest_load(spark: SparkSession, root: str) -> DataFrame:
-    """The four tracked topics upserted into the latest table (merge policy)."""
-    work, up = _latest_job(spark, root, "latest_load")
+    """The four tracked topics upserted into the latest table (merge policy); failed batches go to dead letters."""
+    use_utc(spark)
+    work = new_work_dir(spark, "latest_load")
+    dead = BatchTable(f"{work}/dead_letter")
+    up = LatestUpserter(VersionedTable(f"{work}/latest"), start=table(spark, root, LATEST_QUOTES), on_error="dead_letter", dead_letter=dead)
     run_latest(spark, _log(root), TRACKED_TOPICS, up, f"{work}/checkpoint")
     return up.read(spark)
 

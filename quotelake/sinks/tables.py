@@ -48,6 +48,7 @@ class BatchTable:
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        self.schema = self.schema or df.schema
         (
             df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")
@@ -60,7 +61,8 @@ class BatchTable:
         return f"batch_id={int(batch_id)}" in list_children(spark, self.path)
 
     def read(self, spark: SparkSession, with_batch_id: bool = False) -> DataFrame:
-        if not exists(spark, self.path):
+        # Batches without rows leave a folder without files, from which no schema can be read.
+        if not any(name.startswith("batch_id=") for name in list_children(spark, self.path)):
             if self.schema is None:
                 raise FileNotFoundError(self.path)
             fields = list(self.schema.fields) + ([T.StructField("batch_id", T.LongType())] if with_batch_id else [])
