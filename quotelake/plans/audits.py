@@ -12,12 +12,21 @@ from quotelake.operators.quality import ok_quotes, validated
 from quotelake.operators.sequence import nearest_rank, with_neighbors, with_running
 from quotelake.plans.common import LATEST_QUOTES, LISTINGS, PRICE_HISTORY, clean, messages, table
 from quotelake.schemas import HISTORY_COLUMNS, POSITION, QUOTE_NAMES, TOPIC_PREFIX
+from quotelake.session import new_work_dir
+from quotelake.sinks.tables import VersionedTable
 from quotelake.sources.topic_log import arrival_order, distinct_messages
 
 
 def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct message with ``reason``: ``ok`` or the first reason it cannot be used."""
-    return distinct_messages(validated(messages(spark, root), keep=()).select(*POSITION, "reason"))
+    """Every distinct message with ``reason``: ``ok`` or the first reason it cannot be used.
+
+    Written as a table with a folder per reason: those other than ``reason=ok`` are the
+    quarantine, and later jobs can read the usable messages alone.
+    """
+    reasons = distinct_messages(validated(messages(spark, root), keep=()).select(*POSITION, "reason"))
+    path = f"{new_work_dir(spark, 'message_quarantine')}/messages"
+    reasons.write.partitionBy("reason").parquet(path)
+    return spark.read.schema(reasons.schema).parquet(path)
 
 
 def clean_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +182,8 @@ def history_idempotent_merge(spark: SparkSession, root: str) -> DataFrame:
 
     Incoming: the bitcoin topic's history rows, the last in arrival order per key.
     Stored: price_history, the greatest (price, volume, market_cap) per key.
-    Rows without currency or dates are set aside. Merging again gives the same table.
+    Rows without currency or dates are set aside. The merged table is written and read
+    back. Merging again gives the same table.
     """
     values = F.struct("price", "volume", "market_cap")
     log = messages(spark, root, topics=["crypto_bitcoin"])
@@ -185,7 +195,9 @@ def history_idempotent_merge(spark: SparkSession, root: str) -> DataFrame:
     old = stored.groupBy("currency", "dates").agg(F.max_by(values, _values_nulls_low()).alias("v"), F.lit(0).alias("src"))
     both = inc.unionByName(old)
     merged = both.groupBy("currency", "dates").agg(F.max_by("v", "src").alias("v"))
-    return merged.select("currency", "dates", "v.price", "v.volume", "v.market_cap")
+    target = VersionedTable(f"{new_work_dir(spark, 'history_idempotent_merge')}/history")
+    target.write(merged.select("currency", "dates", "v.price", "v.volume", "v.market_cap"), 0)
+    return target.read(spark)
 
 
 def latest_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,9 @@ return the resulting table as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelake.operators.decode import history_rows
 from quotelake.operators.produce import (
@@ -27,7 +28,7 @@ from quotelake.schemas import ENVELOPE, POSITION, TRACKED_TOPICS
 from quotelake.session import new_work_dir, use_utc
 from quotelake.sinks import topic_log
 from quotelake.plans.decoding import tracked_latest
-from quotelake.sinks.tables import BatchTable, VersionedTable, list_children
+from quotelake.sinks.tables import BatchTable, VersionedTable
 from quotelake.sources.snapshots import distinct_snapshots, read_snapshots
 from quotelake.sources.topic_log import distinct_messages
 from quotelake.sources.tables import table_path
@@ -103,9 +104,14 @@ def _publish_stream(spark: SparkSession, root: str, work: str, existing: DataFra
 
 
 def publish_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """One message per tracked-asset quote in the landed snapshots (batch)."""
-    snaps = distinct_snapshots(_snapshots(spark, root))
-    return publish_messages(snaps).select("snapshot_id", "pos", "topic", "value")
+    """One message per tracked-asset quote in the landed snapshots, written to a topic log (batch).
+
+    Bad snapshots and elements go to the table ``snapshot_quarantine`` beside the log.
+    """
+    work = new_work_dir(spark, "publish_quotes")
+    publish = _publish_batch(f"{work}/log", BatchTable(f"{work}/snapshot_quarantine"), existing=None)
+    publish(distinct_snapshots(_snapshots(spark, root)), 0)
+    return _read_published(spark, f"{work}/log").select("snapshot_id", "pos", "topic", "value")
 
 
 def _read_published(spark: SparkSession, log_path: str) -> DataFrame:
@@ -144,7 +150,7 @@ def _scan(spark: SparkSession, root: str, topics, job: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, job)
     stream = topic_stream(spark, _log(root), topics)
-    drain(stream, f"{work}/checkpoint", sink_path=f"{work}/out")
+    drain(distinct_messages(stream), f"{work}/checkpoint", sink_path=f"{work}/out")
     return spark.read.schema(stream.schema).parquet(f"{work}/out")
 
 
@@ -163,7 +169,8 @@ def foreach_batch(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "foreach_batch")
     seen = BatchTable(f"{work}/delivered", StructType([f for f in ENVELOPE.fields if f.name in POSITION]))
-    drain(topic_stream(spark, _log(root), TRACKED_TOPICS), f"{work}/checkpoint", foreach_batch=PositionRecorder(seen))
+    positions = distinct_messages(topic_stream(spark, _log(root), TRACKED_TOPICS).select(*POSITION))
+    drain(positions, f"{work}/checkpoint", foreach_batch=PositionRecorder(seen))
     return seen.read(spark).select(*POSITION)
 
 
@@ -172,7 +179,7 @@ def _history(spark: SparkSession, root: str, topics, job: str) -> tuple[BatchTab
     work = new_work_dir(spark, job)
     hist, counts = BatchTable(f"{work}/history"), BatchTable(f"{work}/batch_counts")
     start = table(spark, root, PRICE_HISTORY)
-    run_history(spark, _log(root), topics, hist, counts, f"{work}/checkpoint", start=start)
+    run_history(topic_stream(spark, _log(root), topics), hist, counts, f"{work}/checkpoint", start=start)
     return hist, counts
 
 
@@ -211,12 +218,18 @@ def latest_load(spark: SparkSession, root: str) -> DataFrame:
     """The four tracked topics upserted into the latest table (merge policy); failed batches go to dead letters."""
     use_utc(spark)
     work = new_work_dir(spark, "latest_load")
-    dead = BatchTable(f"{work}/dead_letter")
-    up = LatestUpserter(VersionedTable(f"{work}/latest"), start=table(spark, root, LATEST_QUOTES), on_error="dead_letter", dead_letter=dead)
-    run_latest(spark, _log(root), TRACKED_TOPICS, up, f"{work}/checkpoint")
+    up = LatestUpserter(
+        VersionedTable(f"{work}/latest"), start=table(spark, root, LATEST_QUOTES),
+        on_error="dead_letter", outcomes=BatchTable(f"{work}/outcomes"),
+    )
+    run_latest(topic_stream(spark, _log(root), TRACKED_TOPICS), up, f"{work}/checkpoint")
     return up.read(spark)
 
 
+class _Stopped(RuntimeError):
+    """The planned stop of a stream."""
+
+
 class _StopOnce:
     """Stops the first run of a stream right after a batch's write, before its commit."""
 
@@ -226,7 +239,7 @@ class _StopOnce:
     def __call__(self, batch_id: int) -> None:
         if not self.fired:
             self.fired = True
-            raise RuntimeError(f"stream stopped after writing batch {batch_id}")
+            raise _Stopped(f"stream stopped after writing batch {batch_id}")
 
 
 def checkpoint_resume(spark: SparkSession, root: str) -> DataFrame:
@@ -234,43 +247,32 @@ def checkpoint_resume(spark: SparkSession, root: str) -> DataFrame:
     work, up = _latest_job(spark, root, "checkpoint_resume", after_write=_StopOnce())
     checkpoint = f"{work}/checkpoint"
     try:
-        run_latest(spark, _log(root), TRACKED_TOPICS, up, checkpoint)
-    except Exception:
-        pass  # the interrupted first run; the restart below resumes from the checkpoint
-    run_latest(spark, _log(root), TRACKED_TOPICS, up, checkpoint)
-    run_latest(spark, _log(root), TRACKED_TOPICS, up, checkpoint)  # nothing new: no change
+        run_latest(topic_stream(spark, _log(root), TRACKED_TOPICS), up, checkpoint)
+    except StreamingQueryException as stopped:
+        if _Stopped.__name__ not in str(stopped):
+            raise
+    run_latest(topic_stream(spark, _log(root), TRACKED_TOPICS), up, checkpoint)
+    run_latest(topic_stream(spark, _log(root), TRACKED_TOPICS), up, checkpoint)  # nothing new: no change
     return up.read(spark)
 
 
-class _FailBatches:
-    """Makes the latest-table write of the given batch ids fail."""
+def batch_error_policy(spark: SparkSession, root: str, before_write=None, after_write=None) -> DataFrame:
+    """Each tracked message's destination when failed latest writes go to dead letters.
 
-    def __init__(self, batch_ids):
-        self.batch_ids = set(batch_ids)
-
-    def __call__(self, batch_id: int) -> None:
-        if batch_id in self.batch_ids:
-            raise IOError(f"latest table unavailable for batch {batch_id}")
-
-
-def batch_error_policy(spark: SparkSession, root: str, failing_batches=(0,)) -> DataFrame:
-    """Each tracked message's destination when failed latest writes go to dead letters."""
-    work = new_work_dir(spark, "batch_error_policy")
-    dead, delivered = BatchTable(f"{work}/dead_letter"), BatchTable(f"{work}/delivered")
+    ``before_write`` and ``after_write`` are called with each batch's id around the
+    write to the latest table; what they raise counts as a failed write.
+    """
     use_utc(spark)
+    work = new_work_dir(spark, "batch_error_policy")
+    schema = StructType([f for f in ENVELOPE.fields if f.name in POSITION] + [StructField("error", StringType())])
+    outcomes = BatchTable(f"{work}/outcomes", schema)
     up = LatestUpserter(
         VersionedTable(f"{work}/latest"), start=table(spark, root, LATEST_QUOTES), on_error="dead_letter",
-        dead_letter=dead, delivered=delivered, before_write=_FailBatches(failing_batches),
+        outcomes=outcomes, before_write=before_write, after_write=after_write,
     )
-    run_latest(spark, _log(root), TRACKED_TOPICS, up, f"{work}/checkpoint")
-    schema = "topic string, partition int, offset bigint"
-    sink = delivered.read(spark).select(*POSITION) if _any(spark, delivered) else spark.createDataFrame([], schema)
-    dl = dead.read(spark).select(*POSITION) if _any(spark, dead) else spark.createDataFrame([], schema)
-    return sink.withColumn("destination", F.lit("sink")).unionByName(dl.withColumn("destination", F.lit("dead_letter")))
-
-
-def _any(spark: SparkSession, t: BatchTable) -> bool:
-    return any(n.startswith("batch_id=") for n in list_children(spark, t.path))
+    run_latest(topic_stream(spark, _log(root), TRACKED_TOPICS), up, f"{work}/checkpoint")
+    destination = F.when(F.col("error").isNull(), F.lit("sink")).otherwise(F.lit("dead_letter"))
+    return outcomes.read(spark).select(*POSITION, destination.alias("destination"))
 
 
 def jdbc_append(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +323,8 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         log_path = _publish_stream(spark, root, work, existing)
         logs = _log(root) + [log_path]
-        run_history(spark, logs, [BITCOIN_TOPIC], hist, counts, f"{work}/checkpoints/history", start=table(spark, root, PRICE_HISTORY))
-        run_latest(spark, logs, TRACKED_TOPICS, up, f"{work}/checkpoints/latest")
+        bitcoin, tracked = (topic_stream(spark, logs, t) for t in ([BITCOIN_TOPIC], TRACKED_TOPICS))
+        run_history(bitcoin, hist, counts, f"{work}/checkpoints/history", start=table(spark, root, PRICE_HISTORY))
+        run_latest(tracked, up, f"{work}/checkpoints/latest")
     return up.read(spark)
 

@@ -101,6 +101,13 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self._dir(batch_id))
 
+    def revert(self, spark: SparkSession, batch_id: int) -> None:
+        """Make the version of ``batch_id``, if there is one, equal to the version before it."""
+        if batch_id in self._versions(spark):
+            before = self.newest_before(spark, batch_id)
+            current = self.read_version(spark, batch_id)
+            self.write(spark.createDataFrame([], current.schema) if before is None else self.read_version(spark, before), batch_id)
+
     def initialize(self, spark: SparkSession, start: DataFrame) -> None:
         """Write the start state once, as the version before any batch."""
         if not self._versions(spark):

@@ -5,7 +5,7 @@ Batch jobs read it with ``spark.read``; stream jobs read the same files with
 decoded, so Parquet row groups of other topics are skipped (``PushedFilters``)
 and a partitioned log (``topic=...`` folders) is pruned.
 
-On a live broker the same jobs read ``format("kafka")``; see ``kafka_options``.
+From a live broker the same jobs take ``kafka_stream``.
 """
 
 from __future__ import annotations
@@ -76,6 +76,12 @@ def arrival_order() -> Column:
     return F.struct("timestamp", "topic", "partition", "offset")
 
 
+def kafka_stream(spark: SparkSession, servers: str, topics: Iterable[str], starting: str = "earliest") -> DataFrame:
+    """Envelope rows of ``topics`` from a live broker (needs the Kafka connector)."""
+    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics, starting))
+    return reader.load().select(*ENVELOPE_NAMES)
+
+
 def kafka_options(servers: str, topics: Iterable[str], starting: str = "earliest") -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` over ``topics`` (needs the Kafka connector)."""
     return {

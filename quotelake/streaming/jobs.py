@@ -1,9 +1,9 @@
 """The stream jobs: topic log -> history table, topic log -> latest table, and more.
 
-Each job takes explicit locations (log paths, table paths, checkpoint) so the
-same code runs against any file system; ``quotelake.plans.loading`` wires them
-to a tables folder. Every job drains the available input and returns; run it
-again (same checkpoint) to pick up what landed since.
+Each job takes a stream of messages, its tables and a checkpoint, so the same
+code runs from landed files and from a broker; ``quotelake.plans.loading`` wires
+them to a tables folder. By default a job drains the available input and returns;
+run it again (same checkpoint) to pick up what landed since.
 """
 
 from __future__ import annotations
@@ -15,70 +15,64 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.decode import history_rows, latest_rows
 from quotelake.schemas import POSITION
-from quotelake.sinks.tables import BatchTable, VersionedTable
+from quotelake.sinks.tables import BatchTable
 from quotelake.sources.topic_log import distinct_messages, read_topic_log
 from quotelake.streaming.batches import HistoryAppender, LatestUpserter
 from quotelake.streaming.runner import drain
 
+#: Landed files that one micro-batch takes at most, so that a backlog comes in several.
+FILES_PER_BATCH = 1000
+
 
 def topic_stream(
     spark: SparkSession,
     log_paths: Sequence[str],
     topics: Iterable[str] | None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The log (one or more landing locations) as one stream, one row per position.
+    """The log (one or more landing locations) as one stream of envelope rows.
 
-    Topics are pruned at the scan, before decoding. Positions seen before are
-    dropped with state kept in the checkpoint, so a copy landed twice, even in
-    different files or batches, is delivered once.
+    Topics are pruned at the scan, before decoding. Copies of a message landed
+    twice are still in it: apply ``distinct_messages`` after narrowing the rows, so
+    that no message value is shuffled.
     """
     topics = list(topics) if topics is not None else None
     streams = [read_topic_log(spark, p, topics, streaming=True, max_files_per_trigger=max_files_per_trigger) for p in log_paths]
     stream = streams[0]
     for s in streams[1:]:
         stream = stream.unionByName(s)
-    return distinct_messages(stream)
+    return stream
 
 
 def run_history(
-    spark: SparkSession,
-    log_paths: Sequence[str],
-    topics: Iterable[str],
+    messages: DataFrame,
     table: BatchTable,
     counts: BatchTable,
     checkpoint: str,
     start: DataFrame | None = None,
-    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> None:
-    """Decode ``topics`` and append every message as a history row (none dropped)."""
-    rows = history_rows(topic_stream(spark, log_paths, topics, max_files_per_trigger))
-    handler = HistoryAppender(table, counts, start)
-    handler.prepare(spark)
-    drain(rows, checkpoint, foreach_batch=handler)
-
-
-def run_latest(
-    spark: SparkSession,
-    log_paths: Sequence[str],
-    topics: Iterable[str],
-    upserter: LatestUpserter,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Decode ``topics`` and upsert one row per currency into the latest table."""
-    stream = topic_stream(spark, log_paths, topics, max_files_per_trigger).withColumnRenamed("timestamp", "msg_timestamp")
-    rows = latest_rows(stream, keep=("msg_timestamp", *POSITION))
-    upserter.prepare(spark)
-    drain(rows, checkpoint, foreach_batch=upserter)
+    """Decode a stream of messages and append each as a history row (none dropped).
 
+    ``messages`` has the envelope columns, from landed files (``topic_stream``) or a
+    broker (``kafka_stream``). With ``processing_time`` the job stays and looks for
+    new messages that often; without, it returns once the input is used up.
+    """
+    rows = distinct_messages(history_rows(messages, keep=POSITION))
+    handler = HistoryAppender(table, counts, start)
+    handler.prepare(messages.sparkSession)
+    drain(rows, checkpoint, foreach_batch=handler, processing_time=processing_time)
 
-def history_table(path: str) -> BatchTable:
-    return BatchTable(path)
 
+def run_latest(messages: DataFrame, upserter: LatestUpserter, checkpoint: str, processing_time: str | None = None) -> None:
+    """Decode a stream of messages and upsert one row per currency into the latest table.
 
-def latest_table(path: str) -> VersionedTable:
-    return VersionedTable(path)
+    ``messages`` and ``processing_time`` are as for ``run_history``.
+    """
+    stream = messages.withColumnRenamed("timestamp", "msg_timestamp")
+    rows = distinct_messages(latest_rows(stream, keep=("msg_timestamp", *POSITION)))
+    upserter.prepare(messages.sparkSession)
+    drain(rows, checkpoint, foreach_batch=upserter, processing_time=processing_time)
 
 
 def read_history(spark: SparkSession, table: BatchTable) -> DataFrame:

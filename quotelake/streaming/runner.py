@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Seen positions grow with the log, so state lives on disk unless the session names a store.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,
@@ -24,6 +29,9 @@ def start(
     processing_time: str | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
+    conf = stream.sparkSession.conf
+    if conf.get(STATE_STORE_CONF, None) is None:
+        conf.set(STATE_STORE_CONF, ROCKSDB)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

@@ -14,9 +14,9 @@ from quotelake.operators.latest import latest_per_key
 from quotelake.operators.produce import publish_messages, scan_snapshots, snapshot_problems
 from quotelake.plans import analytics, audits, decoding, loading
 from quotelake.schemas import TRACKED_TOPICS
-from quotelake.sinks.tables import VersionedTable
+from quotelake.sinks.tables import BatchTable, VersionedTable
 from quotelake.streaming.batches import LatestUpserter
-from quotelake.streaming.jobs import run_latest
+from quotelake.streaming.jobs import run_latest, topic_stream
 from tests.compare import assert_same
 
 
@@ -152,7 +152,7 @@ def test_latest_stream_over_many_files(spark, sf001, scratch):
         log.where(F.pmod(F.col("offset"), F.lit(3)) == i).coalesce(1).write.mode("append").parquet(folder)
     start = spark.read.parquet(f"{sf001}/latest_quotes.parquet")
     up = LatestUpserter(VersionedTable(f"{scratch}/latest"), start=start)
-    run_latest(spark, [folder], TRACKED_TOPICS, up, f"{scratch}/checkpoint", max_files_per_trigger=1)
+    run_latest(topic_stream(spark, [folder], TRACKED_TOPICS, max_files_per_trigger=1), up, f"{scratch}/checkpoint")
     assert len([v for v in up.table._versions(spark) if v >= 0]) == 3
     assert_same(up.read(spark), _batch_latest(spark, sf001).toPandas())
 
@@ -167,8 +167,42 @@ def test_stream_scans_deliver_each_position_once(spark, sf001):
     )
     assert_same(loading.foreach_batch(spark, sf001), want)
     assert_same(loading.multi_topic_scan(spark, sf001).select("topic", "partition", "offset"), want)
-    dest = loading.batch_error_policy(spark, sf001)
-    assert dest.count() == len(want)
+
+
+@pytest.mark.parametrize("failing", [None, "before_write", "after_write"])
+def test_each_message_has_one_destination(spark, sf001, failing):
+    def fail(batch_id):
+        raise IOError("made-up failure of the latest table")
+
+    got = loading.batch_error_policy(spark, sf001, **({failing: fail} if failing else {}))
+    want = spark.read.parquet(f"{sf001}/quote_messages.parquet").where(F.col("topic").isin(list(TRACKED_TOPICS)))
+    want = want.select("topic", "partition", "offset").distinct().toPandas()
+    assert_same(got, want.assign(destination="dead_letter" if failing else "sink"))
+
+
+def test_a_replayed_batch_replaces_its_outcome(spark, scratch):
+    """Made-up quotes: a batch fails after its write, then comes again and succeeds."""
+    schema = "currency string, timestamp timestamp, price double, volume double, market_cap double, msg_timestamp timestamp, topic string, partition int, offset long"
+    at = dt.datetime(2025, 11, 1)
+    first, second = (
+        spark.createDataFrame([("bitcoin", at, price, 1.0, 1.0, at, "crypto_bitcoin", 0, offset)], schema) for offset, price in ((0, 10.0), (1, 20.0))
+    )
+    failing = {1}
+
+    def after_write(batch_id):
+        if batch_id in failing:
+            raise IOError("made-up failure")
+
+    outcomes = BatchTable(f"{scratch}/outcomes")
+    up = LatestUpserter(VersionedTable(f"{scratch}/latest"), on_error="dead_letter", outcomes=outcomes, after_write=after_write)
+    up(first, 0)
+    up(second, 1)
+    assert [r.price for r in up.read(spark).collect()] == [10.0]
+    assert {(r.offset, r.error is None, r.price) for r in outcomes.read(spark).collect()} == {(0, True, None), (1, False, 20.0)}
+    failing.clear()
+    up(second, 1)
+    assert [r.price for r in up.read(spark).collect()] == [20.0]
+    assert {(r.offset, r.error is None) for r in outcomes.read(spark).collect()} == {(0, True), (1, True)}
 
 
 def test_snapshot_edge_cases(spark):
