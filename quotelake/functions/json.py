@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from quotelake.schemas import QUOTE, QUOTE_NAMES
 
 _CORRUPT = "_corrupt_record"
-_QUOTE_WITH_CORRUPT = T.StructType(list(QUOTE.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
 
 
@@ -43,12 +42,12 @@ def parse_quote(text: Column | str, extra: tuple[tuple[str, T.DataType], ...] =
 
     * null, empty or unparsable text, or JSON that is not an object -> null quote;
     * a missing or JSON-null field -> null field;
-    * a wrongly typed field (``"1.5"`` for a price) -> that field null, the rest kept;
+    * a wrongly typed field (``"1.5"`` or ``"NaN"`` for a price) -> that field null, the rest kept;
     * integers widen to double; NaN / Infinity literals are kept;
     * a number or object given for a string field -> its JSON text;
     * names are case-sensitive, unknown names ignored, a repeated name keeps its last value;
     * ``last_updated``: ISO-8601 text honouring an offset, zone-less text in the
-      session zone (UTC), a bare integer as epoch seconds, anything else null.
+      session zone (UTC), a bare number as epoch seconds, anything else null.
 
     The object check parses a second time only for the few records the quote
     parse flags as corrupt, so clean records are parsed once.
@@ -65,7 +64,9 @@ def quote_schema(extra: tuple[tuple[str, T.DataType], ...] = ()) -> tuple[T.Stru
     """(parse schema with the corrupt-record column, decoded quote type)."""
     extra_fields = [T.StructField(n, t, True) for n, t in extra]
     out_type = T.StructType(list(QUOTE.fields) + extra_fields)
-    schema = T.StructType(list(out_type.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
+    # Times are read as text: the parser's own rules take "10:00" for a time of today.
+    raw_fields = [T.StructField(f.name, T.StringType()) if f.dataType == T.TimestampType() else f for f in out_type.fields]
+    schema = T.StructType(raw_fields + [T.StructField(_CORRUPT, T.StringType(), True)])
     return schema, out_type
 
 
@@ -75,6 +76,26 @@ def parse_raw(text: Column | str, extra: tuple[tuple[str, T.DataType], ...] = ()
     return F.from_json(_col(text), schema, _PARSE_OPTIONS)
 
 
+def _time(raw: Column, text: Column, name: str) -> Column:
+    """The field ``name`` as a timestamp; ``raw`` is its value as text, ``text`` the whole message."""
+    with_seconds = F.regexp_replace(raw, r"^(\s*[0-9-]{10}[T ]\d\d:\d\d)(?!:)", "$1:00")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    seconds = raw.try_cast("decimal(30,6)")
+    return F.when(
+        raw.rlike(r"^\s*\d{4}-\d\d-\d\d"), F.coalesce(raw.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    ).when(
+        # Digits alone may also be a JSON string, which is not a time.
+        raw.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & (F.coalesce(kind, F.lit("")) != "STRING"),
+        F.timestamp_micros((seconds * 1_000_000).try_cast("long")),
+    )
+
+
+def _number(value: Column, text: Column) -> Column:
+    """``value`` unless it was text such as "NaN": strict JSON has no literals for such numbers."""
+    odd = F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.when(~odd, value).when(F.try_parse_json(text).isNull(), value)
+
+
 def quote_from_raw(raw: Column, text: Column, extra: tuple[tuple[str, T.DataType], ...] = ()) -> Column:
     """The decoded quote from ``parse_raw``'s result (see ``parse_quote`` for the rules).
 
@@ -82,7 +103,8 @@ def quote_from_raw(raw: Column, text: Column, extra: tuple[tuple[str, T.DataType
     inside a JSON object (kept) from text that is not a JSON object (null quote).
     """
     _, out_type = quote_schema(extra)
-    quote = F.struct(*[raw[f.name].alias(f.name) for f in out_type.fields])
+    read = {T.TimestampType(): lambda n: _time(raw[n], text, n), T.DoubleType(): lambda n: _number(raw[n], text)}
+    quote = F.struct(*[read.get(f.dataType, lambda n: raw[n])(f.name).alias(f.name) for f in out_type.fields])
     return (
         F.when(raw.isNull(), F.lit(None).cast(out_type))
         .when(raw[_CORRUPT].isNull(), quote)
@@ -92,8 +114,21 @@ def quote_from_raw(raw: Column, text: Column, extra: tuple[tuple[str, T.DataType
 
 
 def json_array_items(body: Column | str) -> Column:
-    """Top-level elements of a JSON array as JSON text each; null if ``body`` is not an array."""
-    return F.from_json(_col(body), "array<string>")
+    """Top-level elements of a JSON array as JSON text each; null if ``body`` is not an array.
+
+    Bodies that are not strict JSON (NaN literals, repeated names) are split by a
+    lenient parser, which writes NaN as text and strips the quotes of elements that
+    are strings.
+    """
+    # In brackets of its own, an array followed by anything is no longer one element.
+    whole = F.concat(F.lit("["), _col(body), F.lit("]"))
+    strict = F.try_parse_json(whole)
+    one = F.size(F.try_variant_get(strict, "$", "array<variant>")) == 1
+    items = F.transform(F.try_variant_get(strict, "$[0]", "array<variant>"), lambda item: F.to_json(item))
+    lenient = F.from_json(whole, "array<array<string>>")
+    return F.when(strict.isNotNull(), F.when(one, items)).when(
+        F.size(lenient) == 1, F.transform(F.get(lenient, F.lit(0)), lambda item: F.coalesce(item, F.lit("null")))
+    )
 
 
 def item_is_object(item: Column | str) -> Column:
@@ -115,8 +150,3 @@ def item_string_id(item: Column | str) -> Column:
     strict = F.when(id_kind == "STRING", F.try_variant_get(v, "$.id", "string"))
     lenient = F.from_json(item, "struct<id:string>")["id"]
     return F.when(v.isNotNull(), strict).otherwise(lenient)
-
-
-def quote_json_options() -> dict[str, str]:
-    """``to_json`` options that keep nulls and microsecond timestamps."""
-    return {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

@@ -1,10 +1,11 @@
 """Decoding message values: every row kept, each field decoded on its own."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
-from quotelake.functions.json import parse_quote, value_text
+from quotelake.functions.json import json_array_items, parse_quote, value_text
 from quotelake.operators.quality import validated
 from quotelake.schemas import ENVELOPE
 
@@ -61,6 +62,32 @@ def test_parse_rules(spark):
     assert q[16].id == "x"
 
 
+def test_numbers_and_times_given_as_other_types(spark):
+    values = [
+        '{"id": "n", "current_price": "NaN", "market_cap": "Infinity", "total_volume": 2}',
+        '{"id": "t", "last_updated": 1723024800.5}',
+        '{"id": "t", "last_updated": "10:00"}',
+        '{"id": "t", "last_updated": "1723024800"}',
+        '{"id": "t", "last_updated": "2024-08-07T10:00Z"}',
+        '{"id": "t", "last_updated": 1e300}',
+        '{"id": "t", "last_updated": true}',
+    ]
+    q = _parse(spark, values)
+    assert (q[0].current_price, q[0].market_cap, q[0].total_volume) == (None, None, 2.0)
+    assert q[1].last_updated == dt.datetime(2024, 8, 7, 10, 0, 0, 500000)
+    assert q[4].last_updated == dt.datetime(2024, 8, 7, 10, 0)
+    assert [q[i].last_updated for i in (2, 3, 5, 6)] == [None] * 4 and all(q[i].id == "t" for i in range(1, 7))
+
+
+def test_array_elements_keep_their_json(spark):
+    bodies = ['["abc", null, 1.5, {"a": null, "t": [1]}, "{\\"id\\": \\"bitcoin\\"}"]', "[1] junk", "[1],[2]", "[]", "", None, "[1", '{"a": 1}', '[{"id": "x", "v": NaN}]']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string").select("n", json_array_items("body").alias("items")).collect()
+    got = {r.n: r["items"] for r in rows}
+    assert [json.loads(i) for i in got[0]] == json.loads(bodies[0])
+    assert got[3] == [] and [got[i] for i in (1, 2, 4, 5, 6, 7)] == [None] * 6
+    assert json.loads(got[8][0])["id"] == "x"
+
+
 def test_quarantine_reasons(spark):
     values = [
         None,
