@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.session import checkpoint_root
+from quotelake.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node links its larger
     neighbours to its smallest one, then its smaller neighbours. Edges thereby
     gather in stars round the smallest nodes; a chain of n nodes takes about log n
-    rounds. The number of edges never grows. Each round is checkpointed, and its
+    rounds. The number of edges never grows. Each round is written out, and its
     minima are aggregated before they are joined, so no task gathers a node's edges.
     """
-    checkpoint_root(edges.sparkSession)
 
     def towards_smallest(pairs: DataFrame) -> DataFrame:
         """``pairs`` with the smallest of each ``node`` and its ``other`` nodes as ``least``."""
@@ -28,17 +27,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return pairs.join(least.select(F.col("node").alias("of"), F.least("of", "least").alias("least")), F.col("node") == F.col("of"))
 
     larger, smaller = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")
-    links = edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct().checkpoint()
+    links = stored(edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct(), "edges")
     state = None
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = towards_smallest(both).where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("least").alias("other"))
         small = towards_smallest(large.distinct())
-        links = (
+        links = stored(
             small.select("node", F.col("least").alias("other"))
             .unionByName(small.where(F.col("other") != F.col("least")).select(F.col("other").alias("node"), F.col("least").alias("other")))
-            .distinct()
-            .checkpoint()
+            .distinct(),
+            "edges",
         )
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == state:

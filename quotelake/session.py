@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,3 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/quotelake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder and read back.
+
+    Cuts the lineage: what follows reads files that every executor can reach,
+    so a lost executor costs no recomputation of what came before. ``df`` is
+    computed once, where a checkpoint computes it twice. The folder stays,
+    because the result is read lazily.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
