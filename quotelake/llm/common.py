@@ -1,12 +1,10 @@
-"""What several operators of this package share: word patterns, lineage cuts, row references."""
+"""What several operators of this package share: word patterns and letter case."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.session import new_work_dir
-
 #: White space of ASCII; everything between two runs of it is a word.
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,15 +21,3 @@ def lower_ascii(text: Column) -> Column:
 def words(text: Column, breaks: str = SPACE) -> Column:
     """The non-empty pieces of ``text`` between matches of ``breaks``; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), breaks), "")
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
-
-    Cuts the lineage: what follows reads files that every executor can reach,
-    so a lost executor costs no recomputation of what came before. The folder
-    is new for each call and stays, because the result is read lazily.
-    """
-    path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,7 +16,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import SPACE, lower_ascii, stored
+from quotelake.llm.common import SPACE, lower_ascii
+from quotelake.session import stored
 
 STATES = 8
 #: Words with a class of their own, and classes for endings.

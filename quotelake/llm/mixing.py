@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import stored, words
-from quotelake.session import checkpoint_root
+from quotelake.llm.common import words
+from quotelake.session import stored
 
 #: Documents that are rounded together; bounds the array a task holds.
 ROUNDED_TOGETHER = 256
@@ -73,13 +73,12 @@ def balance(sized: DataFrame, targets: DataFrame, cap: int, tolerance: float = 1
     Each round is one distributed pass over the counts per source and size: it
     sums the words that the present tilt would take and their derivative, then
     takes a Newton step, or halves the bracket where the step would leave it.
-    The tables hold one row per source and are checkpointed in each round.
+    The tables hold one row per source and are written out in each round.
     """
-    checkpoint_root(sized.sparkSession)
     counts = stored(sized.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
     share = F.least(F.lit(1.0), F.col("target") / F.col("source_size"))
     scale = F.col("squares") / F.col("source_size")
-    state = (
+    state = stored(
         targets.where("source_size > 0")
         .withColumn("scale", scale)
         .select(
@@ -88,8 +87,8 @@ def balance(sized: DataFrame, targets: DataFrame, cap: int, tolerance: float = 1
             (F.log(share) * F.col("scale")).alias("low"),
             (F.lit(math.log(cap)) * F.col("scale")).alias("high"),
             F.lit(math.inf).alias("error"),
-        )
-        .checkpoint()
+        ),
+        "mix-tilts",
     )
     columns = state.columns
     while (state.agg(F.max("error")).first()[0] or 0.0) > tolerance:
@@ -116,7 +115,7 @@ def balance(sized: DataFrame, targets: DataFrame, cap: int, tolerance: float = 1
         full = F.col("target") >= F.col("source_size") * cap * (1 - tolerance)
         nearer = F.when(full, F.col("high")).when(inside, step).otherwise((F.col("low") + F.col("high")) / 2)
         moved = moved.withColumn("tilt", F.when(F.col("error") <= tolerance, F.col("tilt")).otherwise(nearer))
-        state = moved.select(*columns).checkpoint()
+        state = stored(moved.select(*columns), "mix-tilts")
     return targets.join(
         state.select(F.col("source").alias("of"), "tilt", "scale"), F.col("source").eqNullSafe(F.col("of")), "left"
     ).drop("of", "squares")

@@ -16,8 +16,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import WORD, stored
+from quotelake.llm.common import WORD
 from quotelake.operators.graph import connected_components
+from quotelake.session import stored
 
 SHINGLE_WORDS = 5
 TRIES, TRIE_DEPTH = 24, 6
