@@ -72,26 +72,32 @@ class BatchTable:
 
 
 class VersionedTable:
-    """A keyed table stored as complete versions, one per batch id."""
+    """A keyed table stored as complete versions, one per batch id.
+
+    A version is (batch id, amendment). Amendments add to a batch's version what did
+    not come with a later batch; the next batch builds on the last of them.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _versions(self, spark: SparkSession) -> list[int]:
+    def _versions(self, spark: SparkSession) -> list[tuple[int, int]]:
         out = []
         for name in list_children(spark, self.path):
             if name.startswith("v=") and exists(spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
+                batch_id, _, amendment = name[2:].partition(".")
+                out.append((int(batch_id), int(amendment or 0)))
         return sorted(out)
 
-    def _dir(self, version: int) -> str:
-        return f"{self.path}/v={int(version)}"
+    def _dir(self, version: tuple[int, int]) -> str:
+        batch_id, amendment = version
+        return f"{self.path}/v={batch_id}" + (f".{amendment}" if amendment else "")
 
-    def newest_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        older = [v for v in self._versions(spark) if v < batch_id]
+    def newest_before(self, spark: SparkSession, batch_id: int) -> tuple[int, int] | None:
+        older = [v for v in self._versions(spark) if v[0] < batch_id]
         return older[-1] if older else None
 
-    def read_version(self, spark: SparkSession, version: int) -> DataFrame:
+    def read_version(self, spark: SparkSession, version: tuple[int, int]) -> DataFrame:
         return spark.read.parquet(self._dir(version))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
@@ -99,13 +105,18 @@ class VersionedTable:
         return self.read_version(spark, versions[-1]) if versions else None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._dir(batch_id))
+        df.write.mode("overwrite").parquet(self._dir((int(batch_id), 0)))
+
+    def amend(self, df: DataFrame) -> None:
+        """Write ``df`` as what the table holds from now on, without a new batch."""
+        batch_id, amendment = (self._versions(df.sparkSession) or [(START, 0)])[-1]
+        df.write.mode("overwrite").parquet(self._dir((batch_id, amendment + 1)))
 
     def revert(self, spark: SparkSession, batch_id: int) -> None:
         """Make the version of ``batch_id``, if there is one, equal to the version before it."""
-        if batch_id in self._versions(spark):
+        if (batch_id, 0) in self._versions(spark):
             before = self.newest_before(spark, batch_id)
-            current = self.read_version(spark, batch_id)
+            current = self.read_version(spark, (batch_id, 0))
             self.write(spark.createDataFrame([], current.schema) if before is None else self.read_version(spark, before), batch_id)
 
     def initialize(self, spark: SparkSession, start: DataFrame) -> None:
