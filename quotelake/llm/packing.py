@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 #: Partly filled windows that a task keeps; beyond that it cuts their documents anew into full ones.
 OPEN_WINDOWS = 4096
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 150_000
 #: How byte-level vocabularies of this kind split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
