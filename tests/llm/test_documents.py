@@ -66,6 +66,22 @@ def test_mix_meets_targets(docs):
     assert sorted(map(str, mixing.mix(docs).collect())) == sorted(map(str, rows))
 
 
+def test_sources_that_grow_keep_all_documents(spark):
+    """Neither groups of mixed sizes nor a few very long documents cost others their copy."""
+    draw = np.random.default_rng(12)
+    # Made-up sizes: one document in 500 is very long.
+    sizes = [(i, f"s{i % 3}", int(draw.integers(20_000, 30_000) if i // 3 % 500 == 7 else draw.lognormal(4, 1) + 1)) for i in range(6000)]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, words long")
+    rows = mixing.mix(docs, weights=(20, 21, 30), words_in=docs["words"]).collect()
+    assert len(rows) == len(sizes)
+    taken = defaultdict(int)
+    for r in rows:
+        taken[r.row.source, r.source_size, r.target] += r["size"] * r.copies
+        assert r.copies >= 1 or r.target < r.source_size
+    assert sum(target > size for _, size, target in taken) in (1, 2)
+    assert all(abs(words - target) < 0.01 * target for (_, _, target), words in taken.items())
+
+
 def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
