@@ -128,7 +128,7 @@ def _candidates(least: float):
             runs = rows["run"].to_numpy()
             texts = rows["copy_of"].to_numpy()
             signatures = np.frombuffer(b"".join(rows["signature"]), dtype="<u2").reshape(len(rows), -1)
-            starts = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]]) if len(rows) else np.zeros(0, int)
+            starts = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
             sizes = np.diff(np.r_[starts, len(rows)])
             two = starts[sizes == 2]
             two = two[(signatures[two] == signatures[two + 1]).mean(axis=1) >= least]
@@ -140,10 +140,13 @@ def _candidates(least: float):
             return pd.concat(found, ignore_index=True)
 
         for rows in batches:
+            if not len(rows):
+                continue
             rows = rows if waiting is None else pd.concat([waiting, rows], ignore_index=True)
-            last = int((rows["run"].to_numpy() == rows["run"].iloc[-1]).argmax()) if len(rows) else 0
+            last = int((rows["run"].to_numpy() == rows["run"].iloc[-1]).argmax())
             waiting = rows.iloc[last:]
-            yield pairs(rows.iloc[:last])
+            if last:
+                yield pairs(rows.iloc[:last])
         if waiting is not None:
             yield pairs(waiting)
 

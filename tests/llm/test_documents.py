@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quotelake.llm import licenses, markov, mixing, near_duplicates, packing, quality, queries
@@ -176,6 +177,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert len({r.doc_id for r in got if r.keep}) == len(ids) + sum(t not in group for _, t, *_ in rows)
 
 
+@pytest.mark.parametrize("cuts", [[], [2], [3], [1, 4], [0, 3, 5, 5]])
+def test_candidates_of_runs_across_batches(cuts):
+    """A single run, one that goes on into the last batch, and empty batches."""
+    for runs in ([1] * 5, [1, 1, 2, 2, 2]):
+        rows = pd.DataFrame({"run": runs, "copy_of": [b"a", b"b", b"c", b"d", b"e"], "signature": [bytes(8)] * 5})
+        batches = [rows.iloc[a:b] for a, b in zip([0, *cuts], [*cuts, 5])]
+        found = pd.concat(near_duplicates._candidates(0.6)(iter(batches)))
+        expected = {("a", t) for t in "bcde"} if runs[2] == 1 else {("a", "b"), ("c", "d"), ("c", "e")}
+        assert {(a.decode(), b.decode()) for a, b in zip(found["src"], found["dst"])} == expected
+
+
 def test_quality_is_learnt(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
