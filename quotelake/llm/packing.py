@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 import struct
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 OPEN_WINDOWS = 4096
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 150_000
+#: Runs of white space from this length on are left to the vocabulary's full tokenizer; the one by ranks fails on very long ones.
+LONG_SPACE = 100_000
 #: How byte-level vocabularies of this kind split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -93,7 +96,10 @@ class Encoder(dict):
     """Token ids of texts as little-endian 32-bit numbers, with a memory of words.
 
     The tokenizer splits a text before every single space that stands between two
-    other characters, so words are encoded alone and give the same ids.
+    other characters, so words are encoded alone and give the same ids. Texts with
+    special tokens or very long white space go as a whole to the full tokenizer, which
+    is slower and only loaded for them. Its file stands beside ``ranks_file`` and
+    has the same name but for its ending, ``.json``.
     """
 
     BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -103,8 +109,19 @@ class Encoder(dict):
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.full_file = os.path.splitext(ranks_file)[0] + ".json"
+        with open(self.full_file, encoding="utf-8") as file:
+            special = [token["content"] for token in json.load(file)["added_tokens"]]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
         self.tokenizer = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @functools.cached_property
+    def full(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.full_file)
+
     def ids(self, text: str) -> bytes:
         ids = self.tokenizer.encode_ordinary(text)
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -116,6 +133,9 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if self.special.search(text) or len(text) >= LONG_SPACE and self.long_space.search(text):
+            ids = self.full.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         first, *words = self.BREAK.split(text)
         return self.ids(first) + b"".join(map(self.__getitem__, words))
 
@@ -125,8 +145,8 @@ def pack(docs: DataFrame, ranks_file: str | None = None, length: int = 1024, end
 
     ``docs`` has ``doc_id`` and ``text``. A document's tokens are those of
     ``ranks_file``, a byte-level vocabulary (default: ``byte_bpe_50k.tiktoken`` in the
-    folder that the environment variable TOKENIZER_DIR names; every executor needs it), and
-    ``end_id``. Returns a row per piece of a document: ``doc_id``, ``start`` (tokens
+    folder that the environment variable TOKENIZER_DIR names), and ``end_id``. Every
+    executor needs that file and the ``.json`` file of the same vocabulary beside it. Returns a row per piece of a document: ``doc_id``, ``start`` (tokens
     of its document before it), ``length``, ``doc_tokens``, ``sequence_id``,
     ``offset`` (tokens before it in its sequence) and ``tokens``, its ids as
     little-endian 32-bit numbers. Every token lies in exactly one piece.

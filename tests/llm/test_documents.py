@@ -111,6 +111,16 @@ def test_packing_is_an_exact_round_trip(docs):
         assert offset <= 1024 and offset & (offset - 1) == 0
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b<|endoftext|>", "x" + " " * 1_000_000 + "y z", "\n" * 1_000_000], ids=["special", "blanks", "breaks"])
+def test_rare_texts_have_the_ids_of_the_full_tokenizer(text):
+    """Made-up texts with a special token or very long white space."""
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    ids = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.encoder(os.path.join(folder, "byte_bpe_50k.tiktoken")).encode(text) == np.array(ids, "<u4").tobytes()
+
+
 def test_windows_stay_few(monkeypatch):
     """Rests of over half a window never fit together; the open windows are cut anew."""
     monkeypatch.setattr(packing, "OPEN_WINDOWS", 20)
