@@ -22,6 +22,12 @@ PHRASES = {
     "mit license": "mit",
 }
 
+#: Short names of licences that narrow one of the phrases. They too must stand together, whatever comes before and after.
+NAMES = {
+    "cc by nc": "cc-by-nc",
+    "cc by sa": "cc-by-sa",
+}
+
 #: Openings of public licence notices, which may be changed a little, and their labels.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache",
@@ -53,20 +59,22 @@ def _pairs(tokens: str) -> Column:
 
 def templates(spark: SparkSession) -> DataFrame:
     """One row per word pair of a template, and one (``template`` -1) that every document meets once."""
-    rows = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for text, label in NOTICES.items()]
+    kinds = [(PHRASES, True, True), (NAMES, False, True), (NOTICES, False, False)]
+    rows = [(text, label, exact, whole) for known, exact, whole in kinds for text, label in known.items()]
     known = F.array(
         *[
-            F.struct(F.lit(i).alias("template"), F.split(F.lit(text), " ").alias("tokens"), F.lit(label).alias("label"), F.lit(exact).alias("exact"))
-            for i, (text, label, exact) in enumerate(rows)
+            F.struct(F.lit(i).alias("template"), F.split(F.lit(text), " ").alias("tokens"), F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(whole).alias("whole"))
+            for i, (text, label, exact, whole) in enumerate(rows)
         ]
     )
-    pairs = spark.range(1).select(F.inline(known)).select("template", "label", "exact", (F.size("tokens") - 1).alias("pairs"), F.posexplode(_pairs("tokens")).alias("at", "pair"))
+    pairs = spark.range(1).select(F.inline(known)).select("template", "label", "exact", "whole", (F.size("tokens") - 1).alias("pairs"), F.posexplode(_pairs("tokens")).alias("at", "pair"))
     document = (F.col("pair") == 0) & (F.col("template") == 0)
     return pairs.where((F.col("pair") != 0) | document).select(
         "pair",
         F.when(F.col("pair") == 0, -1).otherwise(F.col("template")).alias("template"),
         "label",
         "exact",
+        "whole",
         "pairs",
         (F.col("at") - 1).alias("template_at"),
     )
@@ -77,8 +85,9 @@ def find_licenses(docs: DataFrame, least: float = 0.7) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``. Returns a row per document: ``doc_id``,
     ``n_words``, ``places`` (start word, label, exact, coverage of each notice
-    found, by start) and ``score``, the largest coverage, 0 without any. Phrases
-    must match in full, notices in at least the share ``least`` of their pairs.
+    found, by start) and ``score``, the largest coverage, 0 without any. Phrases,
+    which are marked ``exact``, and names must match in full, notices in at least the
+    share ``least`` of their pairs.
 
     Null and empty texts have no words and no places. Repeated rows each give
     their row. An empty table gives an empty result. The template table is made
@@ -94,17 +103,17 @@ def find_licenses(docs: DataFrame, least: float = 0.7) -> DataFrame:
         .repartition("document")
     )
     document = ["document", "doc_id", "n_words"]
-    diagonals = votes.groupBy(*document, "template", "label", "exact", "pairs", "diagonal").agg(F.collect_set("template_at").alias("voted"))
+    diagonals = votes.groupBy(*document, "template", "label", "exact", "whole", "pairs", "diagonal").agg(F.collect_set("template_at").alias("voted"))
     in_order = Window.partitionBy("document", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > SLACK)
+    apart = F.col("whole") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > SLACK)
     places = (
         diagonals.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("place", F.sum("starts").over(in_order))
-        .groupBy(*document, "template", "label", "exact", "pairs", "place")
+        .groupBy(*document, "template", "label", "exact", "whole", "pairs", "place")
         .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("voted")))).alias("met"))
         .withColumn("coverage", F.col("met") / F.col("pairs"))
     )
-    found = (F.col("template") >= 0) & (F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(least))
+    found = (F.col("template") >= 0) & (F.col("coverage") >= F.when(F.col("whole"), 1.0).otherwise(least))
     place = F.struct(F.col("start").cast("long").alias("start"), "label", "exact", "coverage")
     return (
         places.groupBy(*document)

@@ -153,6 +153,13 @@ def test_licence_notices_may_be_changed_a_little(spark):
     assert [[p.label for p in r.places] for r in found.orderBy("doc_id").collect()] == [["mit"], []]
 
 
+def test_licence_names_count_in_any_wording(spark):
+    texts = ["License: CC BY-NC 4.0", "Licensed under CC BY-NC 3.0", "cc-by-sa", "(CC BY-SA 2.5) all", "CC BY 4.0", "cc by the sa"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [{p.label for p in r.places} - {"cc-by"} for r in found] == [{"cc-by-nc"}, {"cc-by-nc"}, {"cc-by-sa"}, {"cc-by-sa"}, set(), set()]
+    assert all([p.label for p in r.places if p.exact] == ["cc-by"] for r in found)
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
