@@ -1,9 +1,9 @@
-"""Near-duplicate texts: a Jaccard join on word shingles with a MinHash forest.
+"""Near-duplicate texts: a Jaccard join on word shingles with MinHash bands.
 
-A text's signature holds several groups of minimum hashes. Each group is a path in
-a prefix trie of its own; sorting the paths puts texts with a common prefix side
-by side. Texts that share a long enough prefix in any trie are candidates. Groups
-of candidates are then compared exactly by their sets of shingles.
+A text's signature holds several groups of minimum hashes. Texts that agree in the
+first few hashes of any group, its band, are candidates; how many is set by the
+similarity and recall asked for. Groups of candidates are then compared exactly by
+their sets of shingles.
 
 Exact copies are one text throughout, and pairs are never written out: tasks
 return, for each text, the number of its links and one text that it hangs together with.
