@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import chat, cross_polytope, exact_search, licenses, markov, mixing, near_duplicates, packing, quality, url_rules
+from quotelake.llm import chat, cross_polytope, exact_search, licenses, markov, minmax, mixing, near_duplicates, packing, quality, url_rules
 from quotelake.sources.tables import read_table
 
 #: Host, path and verdict of the address rules.
@@ -71,6 +71,11 @@ def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, root, "documents")).drop("copy_of")
 
 
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What every document hangs together with by four fifths of its word pairs."""
+    return minmax.linked_documents(read_table(spark, root, "documents"))
+
+
 def scored_texts(spark: SparkSession, root: str) -> DataFrame:
     """Log probabilities of every text; a seventh of the documents is held out of training."""
     docs = read_table(spark, root, "documents")
