@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.session import stored
 
+#: Edges that one task handles.
+EDGES_IN_TASK = 500_000
+#: Tasks that share the edges of a node, so that none handles all of a large one.
+SHARES = 32
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The connected component of every node that has an edge.
@@ -17,28 +22,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node links its larger
     neighbours to its smallest one, then its smaller neighbours. Edges thereby
     gather in stars round the smallest nodes; a chain of n nodes takes about log n
-    rounds. The number of edges never grows. Each round is written out, and its
-    minima are aggregated before they are joined, so no task gathers a node's edges.
+    rounds. The number of edges never grows. Each round is written out and uses as many
+    tasks as there are edges for; the edges of a node are dealt to several of them, which
+    exchange only their minima.
     """
 
     def towards_smallest(pairs: DataFrame) -> DataFrame:
         """``pairs`` with the smallest of each ``node`` and its ``other`` nodes as ``least``."""
-        least = pairs.groupBy("node").agg(F.min("other").alias("least"))
-        return pairs.join(least.select(F.col("node").alias("of"), F.least("of", "least").alias("least")), F.col("node") == F.col("of"))
+        pairs = pairs.withColumn("share", F.pmod(F.xxhash64("other"), F.lit(SHARES))).repartition(tasks, "node", "share")
+        least = pairs.groupBy("node", "share").agg(F.min("other").alias("least")).repartition(tasks, "node")
+        least = least.withColumn("least", F.least("node", F.min("least").over(Window.partitionBy("node"))))
+        return pairs.join(least.repartition(tasks, "node", "share"), ["node", "share"]).drop("share")
+
+    def distinct(pairs: DataFrame) -> DataFrame:
+        return pairs.repartition(tasks, "node", "other").distinct()
 
     larger, smaller = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")
     links = stored(edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct(), "edges")
+    tasks = 1 + 2 * links.count() // EDGES_IN_TASK
     state = None
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = towards_smallest(both).where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("least").alias("other"))
-        small = towards_smallest(large.distinct())
-        links = stored(
-            small.select("node", F.col("least").alias("other"))
-            .unionByName(small.where(F.col("other") != F.col("least")).select(F.col("other").alias("node"), F.col("least").alias("other")))
-            .distinct(),
-            "edges",
-        )
+        small = towards_smallest(distinct(large))
+        onward = small.where(F.col("other") != F.col("least")).select(F.col("other").alias("node"), F.col("least").alias("other"))
+        links = stored(distinct(small.select("node", F.col("least").alias("other")).unionByName(onward)), "edges")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -153,7 +153,7 @@ def test_latest_stream_over_many_files(spark, sf001, scratch):
     start = spark.read.parquet(f"{sf001}/latest_quotes.parquet")
     up = LatestUpserter(VersionedTable(f"{scratch}/latest"), start=start)
     run_latest(topic_stream(spark, [folder], TRACKED_TOPICS, max_files_per_trigger=1), up, f"{scratch}/checkpoint")
-    assert len([v for v in up.table._versions(spark) if v >= 0]) == 3
+    assert len([v for v in up.table._versions(spark) if v[0] >= 0]) == 3
     assert_same(up.read(spark), _batch_latest(spark, sf001).toPandas())
 
 
