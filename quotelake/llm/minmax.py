@@ -174,8 +174,10 @@ def _links(members: DataFrame, prepare: Callable) -> DataFrame:
 
     def in_runs(rows: DataFrame, *run: str) -> DataFrame:
         rows = rows.withColumn("run", F.xxhash64(*run)).drop("group", "blocks", "block", *run)
-        return rows.repartition("run").sortWithinPartitions("run").mapInPandas(_walks(prepare), "src long, dst long")
+        return rows.repartition(tasks, "run").sortWithinPartitions("run").mapInPandas(_walks(prepare), "src long, dst long")
 
+    rows, shingles = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    tasks = 8 + max(rows // (16 * BLOCK_TEXTS), shingles // (4 * BLOCK_SHINGLES))
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("shingles"))
     sizes = sizes.where("texts > 1").select("group", "texts", _blocks(F.col("texts"), F.col("shingles")).alias("blocks"))
     blocked = members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
