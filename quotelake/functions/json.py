@@ -76,24 +76,33 @@ def parse_raw(text: Column | str, extra: tuple[tuple[str, T.DataType], ...] = ()
     return F.from_json(_col(text), schema, _PARSE_OPTIONS)
 
 
+def _is_quoted(text: Column, name: str) -> Column:
+    """Whether the last value given for ``name`` in the message is a JSON string; for text that strict parsers reject."""
+    field = rf'"{name}"\s*:\s*'
+    return text.rlike(rf'(?s){field}"(?!.*{field})')
+
+
 def _time(raw: Column, text: Column, name: str) -> Column:
     """The field ``name`` as a timestamp; ``raw`` is its value as text, ``text`` the whole message."""
     with_seconds = F.regexp_replace(raw, r"^(\s*[0-9-]{10}[T ]\d\d:\d\d)(?!:)", "$1:00")
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    strict = F.try_parse_json(text)
+    kind = F.schema_of_variant(F.try_variant_get(strict, f"$.{name}", "variant"))
+    quoted = F.when(strict.isNull(), _is_quoted(text, name)).otherwise(F.coalesce(kind, F.lit("")) == "STRING")
     seconds = raw.try_cast("decimal(30,6)")
     return F.when(
         raw.rlike(r"^\s*\d{4}-\d\d-\d\d"), F.coalesce(raw.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
     ).when(
         # Digits alone may also be a JSON string, which is not a time.
-        raw.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & (F.coalesce(kind, F.lit("")) != "STRING"),
+        raw.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & ~quoted,
         F.timestamp_micros((seconds * 1_000_000).try_cast("long")),
     )
 
 
-def _number(value: Column, text: Column) -> Column:
+def _number(value: Column, text: Column, name: str) -> Column:
     """``value`` unless it was text such as "NaN": strict JSON has no literals for such numbers."""
     odd = F.isnan(value) | (F.abs(value) == float("inf"))
-    return F.when(~odd, value).when(F.try_parse_json(text).isNull(), value)
+    literal = F.try_parse_json(text).isNull() & ~_is_quoted(text, name)
+    return F.when(value.isNull() | ~odd, value).when(literal, value)
 
 
 def quote_from_raw(raw: Column, text: Column, extra: tuple[tuple[str, T.DataType], ...] = ()) -> Column:
@@ -103,7 +112,7 @@ def quote_from_raw(raw: Column, text: Column, extra: tuple[tuple[str, T.DataType
     inside a JSON object (kept) from text that is not a JSON object (null quote).
     """
     _, out_type = quote_schema(extra)
-    read = {T.TimestampType(): lambda n: _time(raw[n], text, n), T.DoubleType(): lambda n: _number(raw[n], text)}
+    read = {T.TimestampType(): lambda n: _time(raw[n], text, n), T.DoubleType(): lambda n: _number(raw[n], text, n)}
     quote = F.struct(*[read.get(f.dataType, lambda n: raw[n])(f.name).alias(f.name) for f in out_type.fields])
     return (
         F.when(raw.isNull(), F.lit(None).cast(out_type))

@@ -16,7 +16,6 @@ from quotelake.operators.decode import history_rows
 from quotelake.operators.produce import (
     explode_snapshots,
     filter_assets,
-    publish_messages,
     routable,
     scan_snapshots,
     snapshot_problems,
@@ -34,6 +33,8 @@ from quotelake.sources.topic_log import distinct_messages
 from quotelake.sources.tables import table_path
 from quotelake.streaming.batches import LatestUpserter, PositionRecorder
 from quotelake.streaming.jobs import read_history, run_history, run_latest, sum_counts, topic_stream
+from quotelake.streaming.offsets import new_messages
+from quotelake.streaming.refresh import Publisher, catch_up, start_refresh, stop
 from quotelake.streaming.runner import drain
 
 BITCOIN_TOPIC = "crypto_bitcoin"
@@ -80,27 +81,21 @@ def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_problems(distinct_snapshots(_snapshots(spark, root)))
 
 
-def _publish_batch(log_path: str, quarantine: BatchTable, existing: DataFrame | None):
-    """A foreachBatch handler: quarantine bad input, then write the batch's messages."""
+def _publisher(work: str, existing: DataFrame | None = None) -> Publisher:
+    """Publishes to the topic log under ``work``, after ``existing`` messages; bad input goes to a table beside it."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        quarantine.write(snapshot_problems(batch), batch_id)
-        earlier = topic_log.published_before(spark, log_path, batch_id)
-        base = existing if earlier is None else (earlier if existing is None else existing.unionByName(earlier))
-        rows = topic_log.with_positions(publish_messages(batch), base)
-        topic_log.write_batch(log_path, rows, batch_id)
+    def write(rows: DataFrame, batch_id: int) -> DataFrame:
+        topic_log.write_batch(f"{work}/log", rows, batch_id)
+        return topic_log.read_batch(rows.sparkSession, f"{work}/log", batch_id)
 
-    return handle
+    return Publisher(write, BatchTable(f"{work}/snapshot_quarantine"), BatchTable(f"{work}/heads"), existing)
 
 
 def _publish_stream(spark: SparkSession, root: str, work: str, existing: DataFrame | None) -> str:
     """Publish every landed snapshot not yet published; returns the log folder."""
-    log_path = f"{work}/log"
     stream = distinct_snapshots(_snapshots(spark, root, streaming=True))
-    handler = _publish_batch(log_path, BatchTable(f"{work}/snapshot_quarantine"), existing)
-    drain(stream, f"{work}/checkpoints/publish", foreach_batch=handler)
-    return log_path
+    drain(stream, f"{work}/checkpoints/publish", foreach_batch=_publisher(work, existing))
+    return f"{work}/log"
 
 
 def publish_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -109,8 +104,7 @@ def publish_quotes(spark: SparkSession, root: str) -> DataFrame:
     Bad snapshots and elements go to the table ``snapshot_quarantine`` beside the log.
     """
     work = new_work_dir(spark, "publish_quotes")
-    publish = _publish_batch(f"{work}/log", BatchTable(f"{work}/snapshot_quarantine"), existing=None)
-    publish(distinct_snapshots(_snapshots(spark, root)), 0)
+    _publisher(work)(distinct_snapshots(_snapshots(spark, root)), 0)
     return _read_published(spark, f"{work}/log").select("snapshot_id", "pos", "topic", "value")
 
 
@@ -150,7 +144,7 @@ def _scan(spark: SparkSession, root: str, topics, job: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, job)
     stream = topic_stream(spark, _log(root), topics)
-    drain(distinct_messages(stream), f"{work}/checkpoint", sink_path=f"{work}/out")
+    drain(new_messages(stream), f"{work}/checkpoint", sink_path=f"{work}/out")
     return spark.read.schema(stream.schema).parquet(f"{work}/out")
 
 
@@ -169,7 +163,7 @@ def foreach_batch(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "foreach_batch")
     seen = BatchTable(f"{work}/delivered", StructType([f for f in ENVELOPE.fields if f.name in POSITION]))
-    positions = distinct_messages(topic_stream(spark, _log(root), TRACKED_TOPICS).select(*POSITION))
+    positions = new_messages(topic_stream(spark, _log(root), TRACKED_TOPICS).select(*POSITION))
     drain(positions, f"{work}/checkpoint", foreach_batch=PositionRecorder(seen))
     return seen.read(spark).select(*POSITION)
 
@@ -328,3 +322,27 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
         run_latest(tracked, up, f"{work}/checkpoints/latest")
     return up.read(spark)
 
+
+
+def resident_refresh(spark: SparkSession, root: str, every: str = "1 second") -> DataFrame:
+    """Publishing and both tables as streams that stay up together, stopped once they have caught up.
+
+    Returns the rows of both tables. A resident job calls ``start_refresh`` and ``supervise``.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "resident_refresh")
+    history = BatchTable(f"{work}/history")
+    latest = LatestUpserter(VersionedTable(f"{work}/latest"), start=table(spark, root, LATEST_QUOTES))
+    queries = start_refresh(
+        _snapshots(spark, root, streaming=True), topic_stream(spark, _log(root), None), work, history, latest,
+        [BITCOIN_TOPIC], table(spark, root, PRICE_HISTORY), every,
+    )
+    try:
+        catch_up(queries)
+    finally:
+        stop(queries)
+    rows = [
+        df.select(F.lit(name).alias("table_name"), "currency", F.col(time).alias("quote_time"), "price", "volume", "market_cap")
+        for name, df, time in (("history", read_history(spark, history), "dates"), ("latest", latest.read(spark), "timestamp"))
+    ]
+    return rows[0].unionByName(rows[1])

@@ -33,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -60,9 +65,18 @@ class BatchTable:
     def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
         return f"batch_id={int(batch_id)}" in list_children(spark, self.path)
 
+    def has_batches(self, spark: SparkSession) -> bool:
+        return any(name.startswith("batch_id=") for name in list_children(spark, self.path))
+
+    def read_batch(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
+        """The rows of one batch, without a look at the others."""
+        if not self.has_batch(spark, batch_id):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.path}/batch_id={int(batch_id)}")
+
     def read(self, spark: SparkSession, with_batch_id: bool = False) -> DataFrame:
         # Batches without rows leave a folder without files, from which no schema can be read.
-        if not any(name.startswith("batch_id=") for name in list_children(spark, self.path)):
+        if not self.has_batches(spark):
             if self.schema is None:
                 raise FileNotFoundError(self.path)
             fields = list(self.schema.fields) + ([T.StructField("batch_id", T.LongType())] if with_batch_id else [])

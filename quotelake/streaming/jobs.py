@@ -12,13 +12,15 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.operators.decode import history_rows, latest_rows
 from quotelake.schemas import POSITION
 from quotelake.sinks.tables import BatchTable
-from quotelake.sources.topic_log import distinct_messages, read_topic_log
+from quotelake.sources.topic_log import read_topic_log
+from quotelake.streaming import runner
 from quotelake.streaming.batches import HistoryAppender, LatestUpserter
-from quotelake.streaming.runner import drain
+from quotelake.streaming.offsets import new_messages
 
 #: Landed files that one micro-batch takes at most, so that a backlog comes in several.
 FILES_PER_BATCH = 1000
@@ -33,7 +35,7 @@ def topic_stream(
     """The log (one or more landing locations) as one stream of envelope rows.
 
     Topics are pruned at the scan, before decoding. Copies of a message landed
-    twice are still in it: apply ``distinct_messages`` after narrowing the rows, so
+    twice are still in it: apply ``new_messages`` after narrowing the rows, so
     that no message value is shuffled.
     """
     topics = list(topics) if topics is not None else None
@@ -44,35 +46,46 @@ def topic_stream(
     return stream
 
 
-def run_history(
+def start_history(
     messages: DataFrame,
     table: BatchTable,
     counts: BatchTable,
     checkpoint: str,
     start: DataFrame | None = None,
     processing_time: str | None = None,
-) -> None:
+) -> StreamingQuery:
     """Decode a stream of messages and append each as a history row (none dropped).
 
     ``messages`` has the envelope columns, from landed files (``topic_stream``) or a
-    broker (``kafka_stream``). With ``processing_time`` the job stays and looks for
-    new messages that often; without, it returns once the input is used up.
+    broker (``kafka_stream``). With ``processing_time`` the query stays and looks for
+    new messages that often; without, it ends once the input is used up.
     """
-    rows = distinct_messages(history_rows(messages, keep=POSITION))
+    rows = new_messages(history_rows(messages, keep=POSITION))
     handler = HistoryAppender(table, counts, start)
     handler.prepare(messages.sparkSession)
-    drain(rows, checkpoint, foreach_batch=handler, processing_time=processing_time)
+    return runner.start(rows, checkpoint, foreach_batch=handler, processing_time=processing_time)
 
 
-def run_latest(messages: DataFrame, upserter: LatestUpserter, checkpoint: str, processing_time: str | None = None) -> None:
+def start_latest(messages: DataFrame, upserter: LatestUpserter, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Decode a stream of messages and upsert one row per currency into the latest table.
 
-    ``messages`` and ``processing_time`` are as for ``run_history``.
+    ``messages`` and ``processing_time`` are as for ``start_history``. A column ``published``
+    gives messages a place after all that have none.
     """
     stream = messages.withColumnRenamed("timestamp", "msg_timestamp")
-    rows = distinct_messages(latest_rows(stream, keep=("msg_timestamp", *POSITION)))
+    keep = ("msg_timestamp", *POSITION, *(["published"] if "published" in messages.columns else []))
     upserter.prepare(messages.sparkSession)
-    drain(rows, checkpoint, foreach_batch=upserter, processing_time=processing_time)
+    return runner.start(new_messages(latest_rows(stream, keep=keep)), checkpoint, foreach_batch=upserter, processing_time=processing_time)
+
+
+def run_history(*args, **kwargs) -> None:
+    """``start_history``, and wait for its end; a failure is raised here."""
+    runner.finish(start_history(*args, **kwargs))
+
+
+def run_latest(*args, **kwargs) -> None:
+    """``start_latest``, and wait for its end; a failure is raised here."""
+    runner.finish(start_latest(*args, **kwargs))
 
 
 def read_history(spark: SparkSession, table: BatchTable) -> DataFrame:

@@ -46,11 +46,15 @@ def start(
     return writer.format("parquet").start(sink_path)
 
 
-def drain(stream: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
-    """Run until all available input is consumed; a failure in a batch is raised here."""
-    query = start(stream, checkpoint, **kwargs)
+def finish(query: StreamingQuery) -> StreamingQuery:
+    """Wait for the end of a query; a failure in a batch is raised here."""
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
     return query
+
+
+def drain(stream: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
+    """Run until all available input is consumed."""
+    return finish(start(stream, checkpoint, **kwargs))

@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from quotelake.functions.json import json_array_items, parse_quote, value_text
+from quotelake.operators.decode import flatten_quotes, history_rows, latest_rows
 from quotelake.operators.quality import validated
 from quotelake.schemas import ENVELOPE
 
@@ -79,6 +80,36 @@ def test_numbers_and_times_given_as_other_types(spark):
     assert [q[i].last_updated for i in (2, 3, 5, 6)] == [None] * 4 and all(q[i].id == "t" for i in range(1, 7))
 
 
+def test_text_is_told_from_literals_in_lenient_json(spark):
+    # made-up messages that strict parsers reject: a NaN literal, or a repeated name
+    values = [
+        '{"id": "t", "market_cap": NaN, "last_updated": "1723024800"}',
+        '{"id": "t", "market_cap": NaN, "last_updated": 1723024800}',
+        '{"id": "t", "market_cap": NaN, "current_price": "NaN", "total_volume" : "Infinity"}',
+        '{"id": "s", "id": "t", "current_price": "NaN", "total_volume": null}',
+        '{"id": "t", "current_price": "NaN", "current_price": NaN}',
+    ]
+    q = _parse(spark, values)
+    assert all(q[i].id == "t" for i in range(5))
+    assert q[0].last_updated is None and q[1].last_updated == dt.datetime(2024, 8, 7, 10, 0)
+    assert all(q[i].market_cap != q[i].market_cap for i in range(3))
+    assert [(q[i].current_price, q[i].total_volume) for i in (2, 3)] == [(None, None)] * 2
+    assert q[4].current_price != q[4].current_price
+
+
+def test_fields_become_their_columns(spark):
+    message = '{"id": "bitcoin", "symbol": "btc", "name": "Bitcoin", "current_price": 1, "market_cap": 2, "total_volume": 3, "last_updated": "2025-11-01T10:00:00Z"}'
+    df = _messages(spark, [message, None])
+    flat = {r.offset: r.asDict() for r in flatten_quotes(df).collect()}
+    place = {"topic": "crypto_bitcoin", "partition": 0}
+    assert flat[0] == {**place, "offset": 0, "id": "bitcoin", "symbol": "btc", "name": "Bitcoin", "current_price": 1.0, "market_cap": 2.0, "total_volume": 3.0, "last_updated": T0}
+    assert flat[1] == {**place, "offset": 1} | dict.fromkeys(list(flat[0])[3:])
+    history = history_rows(df, keep=("offset",)).where("offset = 0").first().asDict()
+    assert history == {"offset": 0, "currency": "bitcoin", "dates": T0, "price": 1.0, "volume": 3.0, "market_cap": 2.0}
+    latest = latest_rows(df, keep=("offset",)).where("offset = 0").first().asDict()
+    assert latest == {"offset": 0, "currency": "bitcoin", "timestamp": T0, "price": 1.0, "volume": 3.0, "market_cap": 2.0}
+
+
 def test_array_elements_keep_their_json(spark):
     bodies = ['["abc", null, 1.5, {"a": null, "t": [1]}, "{\\"id\\": \\"bitcoin\\"}"]', "[1] junk", "[1],[2]", "[]", "", None, "[1", '{"a": 1}', '[{"id": "x", "v": NaN}]']
     rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string").select("n", json_array_items("body").alias("items")).collect()
