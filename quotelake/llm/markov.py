@@ -27,8 +27,10 @@ CLASSES = 1 + OWN_CLASSES + ENDINGS  # class 0 is the end of a text
 REMEMBERED_WORDS = 200_000
 #: Tokens of a stretch on which states are trained, and of one that is scored in one go.
 TRAINED_STRETCH, SCORED_STRETCH = 128, 4096
-#: Documents on which the first guess of the states is made, before all are passed over.
-FIRST_DOCUMENTS = 1000
+#: Tokens before a later stretch of a text that tell the state in which it begins.
+WARM_UP = 8
+#: Parts of the training texts; before all are passed over at once, each improves the states once.
+PARTS = 16
 
 
 class Model:
@@ -69,20 +71,29 @@ def _stretches(texts: list[bytes], length: int):
 
 
 def expected_counts(model: Model, texts: list[bytes]):
-    """Expected starts, transitions and emissions of all texts, cut into stretches."""
+    """Expected starts, transitions and emissions of all texts, cut into stretches.
+
+    A later stretch of a text is run from ``WARM_UP`` tokens before it, which count with the
+    stretch before, so that every token and transition counts once and only texts count starts.
+    """
     import numpy as np
 
-    flat, _, begins, lengths = _stretches(texts, TRAINED_STRETCH)
+    flat, text, begins, lengths = _stretches(texts, TRAINED_STRETCH)
+    later = np.r_[False, text[1:] == text[:-1]] if len(text) else np.zeros(0, bool)
+    begins, lengths = begins - WARM_UP * later, lengths + WARM_UP * later
+    resting = np.linalg.matrix_power(model.moves, 64)[0]
     start, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES))
     emit = np.ascontiguousarray(model.emits.T)
     order = np.argsort(-lengths, kind="stable")
     for at in range(0, len(order), 4096):
         begin, length = begins[order[at : at + 4096]], lengths[order[at : at + 4096]]
+        goes_on = later[order[at : at + 4096]]
+        first = np.where(goes_on[:, None], resting, model.start)
         active = [int(np.searchsorted(-length, -t, side="left")) for t in range(int(length[0]))]  # longer than t
         seen = [flat[begin[:n] + t] for t, n in enumerate(active)]
         forward = []
         for t, n in enumerate(active):
-            now = (forward[-1][:n] @ model.moves if t else np.broadcast_to(model.start, (n, STATES))) * emit[seen[t]]
+            now = (forward[-1][:n] @ model.moves if t else first[:n]) * emit[seen[t]]
             forward.append(now / now.sum(axis=1, keepdims=True))
         backward = np.ones((len(begin), STATES))
         gathered = [None] * len(active)
@@ -90,12 +101,14 @@ def expected_counts(model: Model, texts: list[bytes]):
             n = active[t]
             posterior = forward[t] * backward[:n]
             posterior /= posterior.sum(axis=1, keepdims=True)
-            gathered[t] = posterior
+            counted = ~goes_on[:n] if t < WARM_UP else slice(None)
+            gathered[t], seen_here = posterior[counted], seen[t]
+            seen[t] = seen_here[counted]
             if t:
-                ahead = emit[seen[t]] * backward[:n]
+                ahead = emit[seen_here] * backward[:n]
                 before = ahead @ model.moves.T
                 total = (forward[t - 1][:n] * before).sum(axis=1, keepdims=True)
-                moves += (forward[t - 1][:n] / total).T @ ahead * model.moves
+                moves += (forward[t - 1][:n] / total)[counted].T @ ahead[counted] * model.moves
                 backward[:n] = before / before.sum(axis=1, keepdims=True)
         start += gathered[0].sum(axis=0)
         classes, posterior = np.concatenate(seen), np.concatenate(gathered)
@@ -153,7 +166,8 @@ def score(docs: DataFrame, passes: int = 2) -> DataFrame:
     ASCII white space and one end. Returns ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known`` (tokens met in training), ``train_tokens``, ``base_score`` and ``score``,
     the texts' log10 probabilities under counts with one added, and under the hidden
-    Markov model, which is trained by ``passes`` over all training rows.
+    Markov model. That is trained on a part of all training rows after the other, ``PARTS`` in
+    all, and then by ``passes`` over all of them.
 
     Null and empty texts consist of their end. A null ``held_out`` counts as false.
     Repeated rows count and are scored each. Without any training row both models
@@ -236,15 +250,11 @@ def score(docs: DataFrame, passes: int = 2) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in schema.split(", ")])
 
     encoded = stored(docs.mapInArrow(encode, schema), "classes")
-    learnt = encoded.where(~F.col("held_out")).select("document", "classes")
+    learnt = encoded.where(~F.col("held_out"))
 
     import numpy as np
 
-    first = learnt.orderBy(F.xxhash64("document")).limit(FIRST_DOCUMENTS).select(F.substring("classes", 1, 4 * SCORED_STRETCH).alias("classes"))
-    texts = [bytes(r["classes"]) for r in first.collect()]
     model = Model.guess(np.array(frequency, dtype="float64"))
-    for _ in range(20 if texts else 0):
-        model = Model.of(expected_counts(model, texts))
 
     def expectations(model: Model):
         def run(batches: Iterator) -> Iterator:
@@ -260,12 +270,14 @@ def score(docs: DataFrame, passes: int = 2) -> DataFrame:
 
         return run
 
-    for _ in range(passes if ends else 0):
-        cells = learnt.select("classes").mapInPandas(expectations(model), "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
+    part = F.pmod(F.xxhash64("classes"), F.lit(PARTS))
+    rounds = [learnt.where(part == i) for i in range(PARTS)] + [learnt] * passes
+    for texts in rounds if ends else []:
+        cells = texts.select("classes").mapInPandas(expectations(model), "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
         summed = np.zeros(STATES * (1 + STATES + CLASSES))
         for row in cells.collect():
             summed[row["cell"]] = row["n"]
-        model = Model.of(summed)
+        model = Model.of(summed) if summed.any() else model
 
     def forward(batches: Iterator) -> Iterator:
         for rows in batches:

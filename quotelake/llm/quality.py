@@ -148,7 +148,7 @@ def classifier(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], Data
         return pd.Series([f.tobytes() for f in np.concatenate(features(text, source, lang), axis=1).astype("float32")], dtype=object)
 
     # At most LABELLED + UNLABELLED ids, so the table may be broadcast.
-    sample = docs.join(F.broadcast(fitted_on), "doc_id").select("doc_id", "label", described("text", "source", "lang").alias("features")).toArrow()
+    sample = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(fitted_on), "doc_id").select("doc_id", "label", described("text", "source", "lang").alias("features")).toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("features", "ascending")])
     label = np.array(sample.column("label").to_pylist(), dtype="int64")
     model = None
