@@ -18,17 +18,18 @@ from quotelake.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the documents that the quality classifier finds more likely bad than good."""
-    scored = quality.classifier(docs, read_table(spark, root, "labels"))(docs)
-    return scored.where(F.col("scores.quality") >= 0.5).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text", "source", "lang")
+    scored = quality.classifier(docs, read_table(spark, root, "labels"))(rows)
+    return scored.where(F.col("scores.quality") >= 0.5).select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each class of near-duplicates, and all without words."""
     kept = near_duplicates.near_duplicates(docs).where("keep and copy_of is not null")
-    named = docs.withColumn("_text", near_duplicates.text_digest(F.col("text")))
-    same = named["doc_id"].eqNullSafe(kept["doc_id"]) & (named["_text"] == kept["copy_of"])
+    named = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), near_duplicates.text_digest(F.col("text")).alias("digest"))
+    same = named["id"].eqNullSafe(kept["doc_id"]) & (named["digest"] == kept["copy_of"])
     # Rows that repeat both id and text are one document.
-    worded = named.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    worded = named.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("row.*")
     return worded.unionByName(docs.where(~near_duplicates.has_words(F.col("text"))))
 
 
