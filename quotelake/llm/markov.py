@@ -30,7 +30,7 @@ TRAINED_STRETCH, SCORED_STRETCH = 128, 4096
 #: Tokens before a later stretch of a text that tell the state in which it begins.
 WARM_UP = 8
 #: Parts of the training texts; before all are passed over at once, each improves the states once.
-PARTS = 16
+PARTS = 8
 
 
 class Model:
@@ -273,7 +273,7 @@ def score(docs: DataFrame, passes: int = 2) -> DataFrame:
     part = F.pmod(F.xxhash64("classes"), F.lit(PARTS))
     rounds = [learnt.where(part == i) for i in range(PARTS)] + [learnt] * passes
     for texts in rounds if ends else []:
-        cells = texts.select("classes").mapInPandas(expectations(model), "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
+        cells = texts.select("classes").mapInPandas(expectations(model), "cell int, n double").repartition(PARTS, "cell").groupBy("cell").agg(F.sum("n").alias("n"))
         summed = np.zeros(STATES * (1 + STATES + CLASSES))
         for row in cells.collect():
             summed[row["cell"]] = row["n"]

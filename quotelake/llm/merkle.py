@@ -147,9 +147,8 @@ def manifest(docs: DataFrame, kept: Column | None = None) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     leaves = docs.select("doc_id", "source", leaf_digest(*[F.col(c) for c in FIELDS]).alias("leaf"), (F.lit(None) if kept is None else kept).cast("string").alias("kept"))
     trees = _reduced(stored(_placed(leaves), "leaves"), "leaf")
-    sources = trees[-1].select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), F.col("node"))
-    total = sources.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
-    top = _reduced(stored(sources.join(F.broadcast(total), "tree"), "subroots"), "node")
+    number = F.lit(trees[-1].count()).cast("long")
+    top = _reduced(trees[-1].select(F.lit(0).cast("long").alias("tree"), number.alias("size"), F.col("tree").alias("place"), "node"), "node")
 
     none = F.array().cast("array<string>")
     above = top[-1].select("tree", "place", none.alias("earlier"), none.alias("later"), F.lit("").alias("subroot"), F.col("node").alias("root"))
