@@ -122,16 +122,13 @@ def quote_from_raw(raw: Column, text: Column, extra: tuple[tuple[str, T.DataType
     )
 
 
-def json_array_items(body: Column | str) -> Column:
-    """Top-level elements of a JSON array as JSON text each; null if ``body`` is not an array.
+def in_brackets(body: Column | str) -> Column:
+    """``body`` in brackets of its own: an array followed by anything is then no longer one element."""
+    return F.concat(F.lit("["), _col(body), F.lit("]"))
 
-    Bodies that are not strict JSON (NaN literals, repeated names) are split by a
-    lenient parser, which writes NaN as text and strips the quotes of elements that
-    are strings.
-    """
-    # In brackets of its own, an array followed by anything is no longer one element.
-    whole = F.concat(F.lit("["), _col(body), F.lit("]"))
-    strict = F.try_parse_json(whole)
+
+def items_of(whole: Column, strict: Column) -> Column:
+    """The elements of a body from its text ``in_brackets`` and ``strict``, that text parsed (see ``json_array_items``)."""
     one = F.size(F.try_variant_get(strict, "$", "array<variant>")) == 1
     items = F.transform(F.try_variant_get(strict, "$[0]", "array<variant>"), lambda item: F.to_json(item))
     lenient = F.from_json(whole, "array<array<string>>")
@@ -140,6 +137,18 @@ def json_array_items(body: Column | str) -> Column:
     )
 
 
+def json_array_items(body: Column | str) -> Column:
+    """Top-level elements of a JSON array as JSON text each; null if ``body`` is not an array.
+
+    Bodies that are not strict JSON (NaN literals, repeated names) are split by a
+    lenient parser, which writes NaN as text and strips the quotes of elements that
+    are strings. Inside DataFrame jobs use ``quotelake.operators.produce.with_items``,
+    which parses each body once.
+    """
+    whole = in_brackets(body)
+    return items_of(whole, F.try_parse_json(whole))
+
+
 def item_is_object(item: Column | str) -> Column:
     """Whether a snapshot element (as produced by ``json_array_items``) is a JSON object."""
     item = _col(item)

@@ -7,7 +7,8 @@ A micro-batch can be delivered again under the same batch id after a failure
   with dynamic partition overwrite; a replay rewrites its own partition.
 * ``VersionedTable``: a keyed table kept as full versions ``v=<n>``; batch ``n``
   reads the newest version before ``n`` and writes ``v=n``, so a replay gives
-  the same version. Readers take the newest version whose write completed.
+  the same version. Readers take the newest version whose write completed. The last
+  few versions stay, for replays and for readers that are still at one of them.
 
 Paths may be on any Hadoop file system; listing goes through Spark's Hadoop
 configuration.
@@ -15,6 +16,8 @@ configuration.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,41 +93,55 @@ class VersionedTable:
 
     A version is (batch id, amendment). Amendments add to a batch's version what did
     not come with a later batch; the next batch builds on the last of them.
+
+    After each write, versions that this object wrote earlier are deleted, but for the
+    last ``kept``. Those of earlier runs stay, at most ``kept`` for each restart.
     """
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, kept: int = 5):
+        if kept < 2:
+            raise ValueError("a replayed batch needs the version before it: keep two at least")
+        self.path, self.kept = path.rstrip("/"), kept
+        self._made: list[tuple[int, int]] = []
 
-    def _versions(self, spark: SparkSession) -> list[tuple[int, int]]:
-        out = []
-        for name in list_children(spark, self.path):
-            if name.startswith("v=") and exists(spark, f"{self.path}/{name}/_SUCCESS"):
-                batch_id, _, amendment = name[2:].partition(".")
-                out.append((int(batch_id), int(amendment or 0)))
-        return sorted(out)
+    def _versions(self, spark: SparkSession) -> Iterator[tuple[int, int]]:
+        """Completed versions, the newest first; each is looked up only when it is asked for."""
+        parts = [name[2:].partition(".") for name in list_children(spark, self.path) if name.startswith("v=")]
+        for version in sorted(((int(batch_id), int(amendment or 0)) for batch_id, _, amendment in parts), reverse=True):
+            if exists(spark, f"{self._dir(version)}/_SUCCESS"):
+                yield version
 
     def _dir(self, version: tuple[int, int]) -> str:
         batch_id, amendment = version
         return f"{self.path}/v={batch_id}" + (f".{amendment}" if amendment else "")
 
     def newest_before(self, spark: SparkSession, batch_id: int) -> tuple[int, int] | None:
-        older = [v for v in self._versions(spark) if v[0] < batch_id]
-        return older[-1] if older else None
+        return next((v for v in self._versions(spark) if v[0] < batch_id), None)
 
     def read_version(self, spark: SparkSession, version: tuple[int, int]) -> DataFrame:
         return spark.read.parquet(self._dir(version))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        versions = self._versions(spark)
-        return self.read_version(spark, versions[-1]) if versions else None
+        newest = next(self._versions(spark), None)
+        return None if newest is None else self.read_version(spark, newest)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._dir((int(batch_id), 0)))
+        self._write(df, (int(batch_id), 0))
+
+    def _write(self, df: DataFrame, version: tuple[int, int]) -> None:
+        spark = df.sparkSession
+        made_here = version in self._made or not exists(spark, self._dir(version))
+        df.write.mode("overwrite").parquet(self._dir(version))
+        if made_here:
+            self._made = sorted({*self._made, version})
+        while len(self._made) > self.kept:
+            fs, folder = _fs(spark, self._dir(self._made.pop(0)))
+            fs.delete(folder, True)
 
     def amend(self, df: DataFrame) -> None:
         """Write ``df`` as what the table holds from now on, without a new batch."""
-        batch_id, amendment = (self._versions(df.sparkSession) or [(START, 0)])[-1]
-        df.write.mode("overwrite").parquet(self._dir((batch_id, amendment + 1)))
+        batch_id, amendment = next(self._versions(df.sparkSession), (START, 0))
+        self._write(df, (batch_id, amendment + 1))
 
     def revert(self, spark: SparkSession, batch_id: int) -> None:
         """Make the version of ``batch_id``, if there is one, equal to the version before it."""
@@ -135,5 +152,5 @@ class VersionedTable:
 
     def initialize(self, spark: SparkSession, start: DataFrame) -> None:
         """Write the start state once, as the version before any batch."""
-        if not self._versions(spark):
+        if next(self._versions(spark), None) is None:
             self.write(start, START)
