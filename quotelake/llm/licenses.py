@@ -3,8 +3,8 @@
 The rolling word pairs of all documents are joined to their places in notice
 templates. A pair at word ``d`` of a document and ``t`` of a template votes for
 the diagonal ``d - t``, the place where the template would start. Diagonals a few
-words apart belong to one notice with words put in or left out. A place counts
-when enough of the template has voted for it.
+words apart belong to one notice with words put in or left out. A place counts when
+enough of the template stands there in its own order.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ NOTICES = {
 #: Everything of ASCII but digits and letters separates words.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Diagonals at most so many words apart are one place.
-SLACK = 3
+#: The words that may be put into or left out of a notice, as a share of its word pairs: so far apart may its diagonals lie.
+SLACK = 0.25
 
 
 def _pairs(tokens: str) -> Column:
@@ -80,14 +80,30 @@ def templates(spark: SparkSession) -> DataFrame:
     )
 
 
+def _in_order(votes: Column) -> Column:
+    """How many of ``votes`` (word, template_at) at most stand in the template's order.
+
+    ``ends`` holds, for each length, the least template position at which an ordered
+    choice of that length can end.
+    """
+
+    def add(ends: Column, vote: Column) -> Column:
+        at = vote["template_at"]
+        before = F.filter(ends, lambda end: end < at)
+        return F.concat(before, F.array(at), F.slice(ends, F.size(before) + 2, F.size(ends)))
+
+    return F.size(F.aggregate(F.array_sort(votes), F.array().cast("array<int>"), add))
+
+
 def find_licenses(docs: DataFrame, least: float = 0.7) -> DataFrame:
     """Licence notices of every document.
 
     ``docs`` has ``doc_id`` and ``text``. Returns a row per document: ``doc_id``,
     ``n_words``, ``places`` (start word, label, exact, coverage of each notice
     found, by start) and ``score``, the largest coverage, 0 without any. Phrases,
-    which are marked ``exact``, and names must match in full, notices in at least the
-    share ``least`` of their pairs.
+    which are marked ``exact``, and names must match in full. Of notices at least the
+    share ``least`` of their pairs must stand in order, with no more than ``SLACK`` put in
+    or left out; where several diagonals would do, the best one is the place.
 
     Null and empty texts have no words and no places. Repeated rows each give
     their row. An empty table gives an empty result. The template table is made
@@ -104,17 +120,30 @@ def find_licenses(docs: DataFrame, least: float = 0.7) -> DataFrame:
     )
     document = ["document", "doc_id", "n_words"]
     diagonals = votes.groupBy(*document, "template", "label", "exact", "whole", "pairs", "diagonal").agg(F.collect_set("template_at").alias("voted"))
-    in_order = Window.partitionBy("document", "template").orderBy("diagonal")
-    apart = F.col("whole") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > SLACK)
+
+    widest = int(SLACK * max(len(text.split()) - 1 for text in NOTICES))
+    near = Window.partitionBy("document", "template").orderBy("diagonal")
+    apart = F.floor(F.col("pairs") * SLACK)
+    merged = F.flatten(
+        F.transform(
+            F.filter("near", lambda d: d["diagonal"] <= F.col("diagonal") + apart),
+            lambda d: F.transform(d["voted"], lambda at: F.struct((d["diagonal"] + at).alias("word"), at.alias("template_at"))),
+        )
+    )
+    own = F.size("voted")
+    # The most of the template wins, then the most on one diagonal, then the first.
+    rank = F.struct("met", own.alias("own"), (-F.col("diagonal")).alias("first"))
     places = (
-        diagonals.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("place", F.sum("starts").over(in_order))
-        .groupBy(*document, "template", "label", "exact", "whole", "pairs", "place")
-        .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("voted")))).alias("met"))
+        diagonals.withColumn("near", F.collect_list(F.struct("diagonal", "voted")).over(near.rangeBetween(0, widest)))
+        .withColumn("met", F.when(F.col("whole") | (F.size("near") == 1), own).otherwise(_in_order(merged)))
+        .drop("near")
+        .withColumn("rank", rank)
+        .withColumn("around", F.collect_list("rank").over(near.rangeBetween(-widest, widest)))
+        .withColumn("best", F.array_max(F.filter("around", lambda r: F.abs(F.col("diagonal") + r["first"]) <= apart)))
         .withColumn("coverage", F.col("met") / F.col("pairs"))
     )
-    found = (F.col("template") >= 0) & (F.col("coverage") >= F.when(F.col("whole"), 1.0).otherwise(least))
-    place = F.struct(F.col("start").cast("long").alias("start"), "label", "exact", "coverage")
+    found = (F.col("template") >= 0) & F.when(F.col("whole"), F.col("coverage") == 1).otherwise((F.col("coverage") >= least) & (F.col("rank") == F.col("best")))
+    place = F.struct(F.col("diagonal").cast("long").alias("start"), "label", "exact", "coverage")
     return (
         places.groupBy(*document)
         .agg(F.sort_array(F.collect_list(F.when(found, place))).alias("places"), F.max(F.when(found, F.col("coverage"))).alias("score"))

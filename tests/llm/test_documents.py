@@ -153,6 +153,19 @@ def test_licence_notices_may_be_changed_a_little(spark):
     assert [[p.label for p in r.places] for r in found.orderBy("doc_id").collect()] == [["mit"], []]
 
 
+def test_licence_notices_stand_together_and_in_order(spark):
+    """Made-up texts that hold a notice's words, but far apart or in another order."""
+    bsd = next(text for text, label in licenses.NOTICES.items() if label == "bsd").split()
+    pairs = [" ".join(bsd[i : i + 2]) for i in range(0, len(bsd), 2)]
+    texts = [
+        "All rights and other rights reserved", " and so on with it ".join(pairs), " ".join(bsd[10:] + bsd[:10]),
+        "all rights reserved, all rights reserved", "x " + " ".join(bsd[:5] + ["all"] + bsd[5:12] + bsd[13:]),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(p.start, p.label) for p in r.places] for r in found] == [[], [], [], [(0, "all-rights-reserved"), (3, "all-rights-reserved")], [(1, "bsd")]]
+    assert found[0].score == found[1].score == 0 and found[3].score == 1 and 0.7 <= found[4].score < 1
+
+
 def test_licence_names_count_in_any_wording(spark):
     texts = ["License: CC BY-NC 4.0", "Licensed under CC BY-NC 3.0", "cc-by-sa", "(CC BY-SA 2.5) all", "CC BY 4.0", "cc by the sa"]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
