@@ -2,12 +2,13 @@
 
 One classifier sees what a text says, the other what is known about its page:
 language, source, length and layout. In each round either labels the documents it
-is surest of for the other to learn from. Their calibrated scores are then combined.
+is sure of, among all without a label, for the other to learn from. Their calibrated
+scores are then combined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 
 from quotelake.session import stored
 
-#: Documents that the classifiers are fitted on, at most: with labels, and without.
-LABELLED, UNLABELLED = 10_000, 10_000
+#: Labelled documents that the classifiers are fitted on, at most. All others take part without a label.
+LABELLED = 10_000
+#: Log odds from which a classifier is sure of a document.
+SURE = 3
+ROUNDS = 3
 TRIGRAMS, SOURCES, LANGUAGES = 256, 16, 8
 CONTENT = TRIGRAMS + 3
 
@@ -62,18 +66,23 @@ def _kinds():
 KIND = _kinds()
 
 
-def fit(x, y, penalty: float = 1e-3):
-    """Weights of a logistic regression with an intercept, by Newton's method."""
+def fit(x, y, more=None, penalty: float = 1e-3):
+    """Weights of a logistic regression with an intercept, by Newton's method.
+
+    ``more`` stands for further rows: weights ``at``, and the ``slope`` and ``bend`` that
+    the rows' log likelihood has there.
+    """
     import numpy as np
 
     x = np.c_[x, np.ones(len(x))]
+    at, further, bent = more or (0, 0, np.zeros((x.shape[1], x.shape[1])))
     w = np.zeros(x.shape[1])
     ridge = np.full(len(w), penalty * len(x))
     ridge[-1] = 1e-6
     for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (y - p) - ridge * w
-        bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
+        slope = x.T @ (y - p) - ridge * w + further - bent @ (w - at)
+        bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge) + bent
         w = w + np.linalg.solve(bend, slope)
     return w
 
@@ -84,27 +93,69 @@ def logit(x, w):
     return np.clip(x @ w[:-1] + w[-1], -30, 30)
 
 
-def co_train(views: list, labels, rounds: int = 3, share: float = 0.1):
-    """Weights of each view's classifier, and those that combine their scores.
+def views_of(features: list[bytes]) -> list:
+    """Content and page features of documents, a row each."""
+    import numpy as np
+
+    x = np.frombuffer(b"".join(features), dtype="<f2").reshape(len(features), -1).astype("float64")
+    return [x[:, :CONTENT], x[:, CONTENT:]]
+
+
+def learn_from_each_other(unlabelled: DataFrame, weights: list) -> list:
+    """What each classifier learns from the documents that the other one is sure of.
+
+    Returns for each the number of these documents, and slope and bend of their log
+    likelihood at its ``weights``. Tasks send sums, whose lines are added up by key, so what
+    reaches the driver has a fixed size.
+    """
+    import numpy as np
 
-    ``labels`` is 1, 0, or -1 for rows without a label. A fifth of the labelled
-    rows is kept from training; calibration and combination are fitted on it. In
-    each round either view gives the other its label for the ``share`` of unlabelled
-    rows that it is surest of.
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = [np.zeros((len(w) + 2, len(w))) for w in weights]  # bend, slope, number
+        for rows in batches:
+            if not len(rows):
+                continue
+            views = views_of(rows["features"].tolist())
+            scores = [logit(v, w) for v, w in zip(views, weights)]
+            for total, view, own, other in zip(sums, views, scores, reversed(scores)):
+                sure = np.abs(other) > SURE
+                x = np.c_[view[sure], np.ones(sure.sum())]
+                p = 1 / (1 + np.exp(-own[sure]))
+                total[:-2] += (x * (p * (1 - p))[:, None]).T @ x
+                total[-2] += x.T @ ((other[sure] > 0) - p)
+                total[-1] += sure.sum()
+        for i, total in enumerate(sums):
+            yield pd.DataFrame({"classifier": i, "line": range(len(total)), "sums": [line.tobytes() for line in total]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        lines = np.stack([np.frombuffer(line) for line in sorted(rows["sums"])])
+        return rows[["classifier", "line"]].head(1).assign(sums=lines.sum(axis=0).tobytes())
+
+    kind = "classifier int, line int, sums binary"
+    found = unlabelled.select("features").mapInPandas(gather, kind).groupBy("classifier", "line").applyInPandas(add, kind).collect()
+    learnt = []
+    for i, w in enumerate(weights):
+        lines = [np.frombuffer(r.sums) for r in sorted(found, key=lambda r: r.line) if r.classifier == i] or np.zeros((len(w) + 2, len(w)))
+        learnt.append((lines[-1][0], lines[-2], np.stack(lines[:-2])))
+    return learnt
+
+
+def co_train(views: list, labels, unlabelled: DataFrame):
+    """Weights of each view's classifier, their calibration, and what combines their scores.
+
+    A fifth of the labelled rows is kept from training; calibration and combination are
+    fitted on it. In each round either classifier learns from all ``unlabelled`` documents
+    that the other one is sure of. Together they weigh as much as the labelled rows.
     """
     import numpy as np
 
     kept = np.concatenate([np.flatnonzero(labels == c)[::5] for c in (0, 1)])
-    known = [np.where(np.isin(np.arange(len(labels)), kept), -1, labels) for _ in views]
-    weights = []
-    for _ in range(rounds + 1):
-        weights = [fit(v[k >= 0], k[k >= 0]) for v, k in zip(views, known)]
-        for i, (v, w) in enumerate(zip(views, weights)):
-            scores = logit(v, w)
-            free = np.flatnonzero((labels < 0) & (known[1 - i] < 0))
-            sure = free[np.argsort(-np.abs(scores[free]), kind="stable")[: int(share * len(free))]]
-            sure = sure[np.abs(scores[sure]) > 3]
-            known[1 - i][sure] = scores[sure] > 0
+    known = np.setdiff1d(np.arange(len(labels)), kept)
+    weights = [fit(v[known], labels[known]) for v in views]
+    for _ in range(ROUNDS):
+        learnt = learn_from_each_other(unlabelled, weights)
+        shares = [len(known) / max(n, len(known)) for n, _, _ in learnt]
+        weights = [fit(v[known], labels[known], (w, share * slope, share * bend)) for v, w, share, (_, slope, bend) in zip(views, weights, shares, learnt)]
     calibration = [fit(logit(v[kept], w)[:, None], labels[kept]) for v, w in zip(views, weights)]
     calibrated = np.stack([logit(logit(v[kept], w)[:, None], c) for v, w, c in zip(views, weights, calibration)], axis=1)
     return weights, calibration, fit(calibrated, labels[kept])
@@ -119,8 +170,8 @@ def classifier(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], Data
     classifier's calibrated chance that the document is good, and ``quality``, that of
     both together.
 
-    The classifiers are fitted on ``LABELLED`` labelled and ``UNLABELLED`` other
-    documents at most, drawn by a hash of their ids. Null and contradictory labels are
+    The classifiers are fitted on ``LABELLED`` labelled documents at most, drawn by a hash
+    of their ids, and on all others without a label. Null and contradictory labels are
     left out. With fewer than ten labels of either kind every document scores one half.
     Null texts, sources and languages are like empty ones, repeated rows are scored
     each, and an empty table stays empty.
@@ -134,10 +185,11 @@ def classifier(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], Data
         .where("label = most")
         .select("doc_id", "label")
     )
+    clear = stored(clear, "labels")
     drawn = F.xxhash64("doc_id")
-    chosen = clear.orderBy(drawn, "doc_id").limit(LABELLED)
-    others = docs.select("doc_id").join(clear, "doc_id", "left_anti").orderBy(drawn, "doc_id").limit(UNLABELLED).distinct()
-    fitted_on = stored(chosen.unionByName(others.withColumn("label", F.lit(-1))), "fitted-on")
+    # About a tenth more than are needed pass the first filter, so that few are sorted in one place.
+    share = min(1.0, 1.1 * LABELLED / max(1, clear.count()))
+    chosen = clear.where(F.pmod(drawn, F.lit(1 << 30)) <= int(share * (1 << 30))).orderBy(drawn, "doc_id").limit(LABELLED)
 
     def features(texts, sources, langs) -> list:
         texts = [t or "" for t in texts]
@@ -145,16 +197,16 @@ def classifier(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], Data
 
     @F.pandas_udf("binary")
     def described(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.Series:
-        return pd.Series([f.tobytes() for f in np.concatenate(features(text, source, lang), axis=1).astype("float32")], dtype=object)
+        return pd.Series([f.tobytes() for f in np.concatenate(features(text, source, lang), axis=1).astype("<f2")], dtype=object)
 
-    # At most LABELLED + UNLABELLED ids, so the table may be broadcast.
-    sample = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(fitted_on), "doc_id").select("doc_id", "label", described("text", "source", "lang").alias("features")).toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("features", "ascending")])
+    known = stored(docs.select("doc_id", described("text", "source", "lang").alias("features")), "features")
+    # At most LABELLED ids, so the table may be broadcast.
+    chosen = F.broadcast(stored(chosen, "chosen"))
+    sample = known.join(chosen, "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("features", "ascending")])
     label = np.array(sample.column("label").to_pylist(), dtype="int64")
     model = None
     if min((label == 0).sum(), (label == 1).sum()) >= 10:
-        x = np.frombuffer(b"".join(sample.column("features").to_pylist()), dtype="float32").reshape(len(label), -1).astype("float64")
-        model = co_train([x[:, :CONTENT], x[:, CONTENT:]], label)
+        model = co_train(views_of(sample.column("features").to_pylist()), label, known.join(chosen, "doc_id", "left_anti"))
 
     @F.pandas_udf("content double, page double, quality double")
     def scores(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:

@@ -227,6 +227,21 @@ def test_quality_is_learnt(spark, sf001):
     assert len(right) > 80 and np.mean(right) > 0.95
 
 
+def test_classifiers_learn_from_all_unlabelled_rows(spark):
+    """The sums of all tasks, and a fit with them, against the same rows at once; the features are made up."""
+    draw = np.random.default_rng(3)
+    x = (draw.random((300, quality.CONTENT + 32)) * 0.5).astype("<f2")
+    weights = [draw.normal(0, 1, quality.CONTENT + 1), draw.normal(0, 3, 33)]
+    rows = spark.createDataFrame([(r.tobytes(),) for r in x], "features binary").repartition(7)
+    views = quality.views_of([r.tobytes() for r in x])
+    scores = [quality.logit(v, w) for v, w in zip(views, weights)]
+    for i, (n, slope, bend) in enumerate(quality.learn_from_each_other(rows, weights)):
+        sure = np.abs(scores[1 - i]) > quality.SURE
+        v, p = np.c_[views[i], np.ones(300)][sure], 1 / (1 + np.exp(-scores[i][sure]))
+        assert n == sure.sum() > 0
+        assert np.allclose(slope, v.T @ ((scores[1 - i][sure] > 0) - p)) and np.allclose(bend, v.T @ np.diag(p * (1 - p)) @ v)
+
+
 def test_markov_scores(spark):
     rows = [(i, t, i % 5 == 2) for i, (_, t, *_) in enumerate(made_up(150))]
     scored = markov.score(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
