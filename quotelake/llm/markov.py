@@ -23,8 +23,8 @@ STATES = 8
 #: Words with a class of their own, and classes for endings.
 OWN_CLASSES, ENDINGS = 1000, 256
 CLASSES = 1 + OWN_CLASSES + ENDINGS  # class 0 is the end of a text
-#: Most frequent words whose counts every task holds; the counts of others are joined.
-REMEMBERED_WORDS = 200_000
+#: Most frequent words whose counts every task holds, and the characters that such a word may have; the counts of others are joined.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
 #: Tokens of a stretch on which states are trained, and of one that is scored in one go.
 TRAINED_STRETCH, SCORED_STRETCH = 128, 4096
 #: Tokens before a later stretch of a text that tell the state in which it begins.
@@ -184,13 +184,14 @@ def score(docs: DataFrame, passes: int = 2) -> DataFrame:
 
     # The least count of a remembered word, from a table of at most 8 rows for each doubling of the counts.
     level = F.floor(F.log2("n") * 8)
+    short = counts.where(F.length("word") <= REMEMBERED_LENGTH)
     least, held = math.inf, 0
-    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect(), reverse=True):
+    for row in sorted(short.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect(), reverse=True):
         held += row["words"]
         if held > REMEMBERED_WORDS:
             break
         least = row["least"]
-    frequent = counts.where(F.col("n") >= least).toArrow() if least < math.inf else counts.limit(0).toArrow()
+    frequent = short.where(F.col("n") >= least).toArrow() if least < math.inf else counts.limit(0).toArrow()
     remembered = {w.encode(): n for w, n in zip(frequent.column("word").to_pylist(), frequent.column("n").to_pylist())}
     own = {w: i + 1 for i, w in enumerate(sorted(remembered, key=lambda w: (-remembered[w], w))[:OWN_CLASSES])}
 

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 
 #: Partly filled windows that a task keeps; beyond that it cuts their documents anew into full ones.
 OPEN_WINDOWS = 4096
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 150_000
+#: Words whose ids a task remembers, and the characters that such a word may have.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 150_000, 64
 #: Runs of white space from this length on are left to the vocabulary's full tokenizer; the one by ranks fails on very long ones.
 LONG_SPACE = 100_000
 #: How byte-level vocabularies of this kind split a text before they merge bytes.
@@ -128,7 +128,7 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self.ids(" " + word)
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
             self[word] = ids
         return ids
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.common import lower_ascii
 
-#: Addresses looked at for each range, to make the ranges about even. They decide nothing else.
+#: Addresses looked at for each range, about, to make the ranges even. They decide nothing else.
 SAMPLED_PER_RANGE = 50
 
 
@@ -77,8 +77,9 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataF
     spark = pages.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     urls = pages.select(F.col("page_id"), host.alias("host"), path.alias("path")).withColumn("key", reversed_host(F.col("host")))
-    sample = urls.select("key", F.xxhash64("page_id", "key", "path").alias("draw")).orderBy("draw").limit(ranges * SAMPLED_PER_RANGE)
-    keys = sorted(r["key"] for r in sample.select("key").collect())
+    # Each row is drawn by itself, so the sample's size depends neither on the table's nor on its partitions.
+    share = ranges * SAMPLED_PER_RANGE / max(1, pages.count())
+    keys = sorted(r["key"] for r in urls.select("key").where(F.rand(7) < share).collect())
     borders = keys[SAMPLED_PER_RANGE::SAMPLED_PER_RANGE]
 
     @F.pandas_udf("int")

@@ -121,6 +121,18 @@ def test_rare_texts_have_the_ids_of_the_full_tokenizer(text):
     assert packing.encoder(os.path.join(folder, "byte_bpe_50k.tiktoken")).encode(text) == np.array(ids, "<u4").tobytes()
 
 
+def test_long_words_are_not_remembered(spark):
+    """Made-up texts without spaces: their ids and scores are those of any other word."""
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    long = "ka" * 2000
+    assert encoder.encode(f"a {long} b {long}") == encoder.ids(f"a {long} b {long}")
+    assert set(encoder) == {"b"}
+    rows = spark.createDataFrame([(1, f"{long} x {long}", False), (2, f"{long} {long}y", True)], "doc_id long, text string, held_out boolean")
+    scored = {r.doc_id: r for r in markov.score(rows).collect()}
+    assert [(scored[i].n_tokens, scored[i].n_known, scored[i].train_tokens) for i in (1, 2)] == [(4, 4, 4), (3, 2, 4)]
+    assert math.isclose(scored[2].base_score, math.log10(3 / 8) + math.log10(1 / 8) + math.log10(2 / 8))
+
+
 def test_windows_stay_few(monkeypatch):
     """Rests of over half a window never fit together; the open windows are cut anew."""
     monkeypatch.setattr(packing, "OPEN_WINDOWS", 20)
