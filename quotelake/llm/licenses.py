@@ -9,7 +9,7 @@ enough of the template stands there in its own order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.common import lower_ascii, words
@@ -48,6 +48,9 @@ BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The words that may be put into or left out of a notice, as a share of its word pairs: so far apart may its diagonals lie.
 SLACK = 0.25
 
+#: Diagonals of a document that are looked at together.
+STRETCH = 64
+
 
 def _pairs(tokens: str) -> Column:
     """Hashes of each word of column ``tokens`` with the next one, after a 0 that stands for the document itself."""
@@ -95,6 +98,20 @@ def _in_order(votes: Column) -> Column:
     return F.size(F.aggregate(F.array_sort(votes), F.array().cast("array<int>"), add))
 
 
+def _met(lines: Column, first: Column) -> Column:
+    """How many pairs of the template stand in order if it starts at diagonal ``first``, with up to ``apart`` words put in."""
+    near = F.filter(lines, lambda d: d["diagonal"].between(first["diagonal"], first["diagonal"] + F.col("apart")))
+    places = F.sequence(F.lit(0), F.col("pairs") - 1)
+    votes = F.transform(
+        near,
+        lambda d: F.transform(
+            F.filter(places, lambda at: F.getbit(d["voted"], at) == 1),
+            lambda at: F.struct((d["diagonal"] + at).alias("word"), at.alias("template_at")),
+        ),
+    )
+    return F.when(F.size(near) == 1, F.bit_count(first["voted"])).otherwise(_in_order(F.flatten(votes)))
+
+
 def find_licenses(docs: DataFrame, least: float = 0.7) -> DataFrame:
     """Licence notices of every document.
 
@@ -113,39 +130,38 @@ def find_licenses(docs: DataFrame, least: float = 0.7) -> DataFrame:
         F.monotonically_increasing_id().alias("document"), "doc_id", words(lower_ascii(F.col("text")), BREAKS).alias("tokens")
     )
     rolling = tokens.select("document", "doc_id", F.size("tokens").alias("n_words"), F.posexplode(_pairs("tokens")).alias("at", "pair"))
+    document, notice = ["document", "doc_id", "n_words"], ["template", "label", "exact", "whole", "pairs"]
     votes = (
         rolling.join(F.broadcast(templates(docs.sparkSession)), "pair")
-        .withColumn("diagonal", F.col("at") - 1 - F.col("template_at"))
+        .select(*document, *notice, (F.col("at") - 1 - F.col("template_at")).alias("diagonal"), F.expr("shiftleft(1L, template_at)").alias("vote"))
         .repartition("document")
     )
-    document = ["document", "doc_id", "n_words"]
-    diagonals = votes.groupBy(*document, "template", "label", "exact", "whole", "pairs", "diagonal").agg(F.collect_set("template_at").alias("voted"))
-
-    widest = int(SLACK * max(len(text.split()) - 1 for text in NOTICES))
-    near = Window.partitionBy("document", "template").orderBy("diagonal")
-    apart = F.floor(F.col("pairs") * SLACK)
-    merged = F.flatten(
-        F.transform(
-            F.filter("near", lambda d: d["diagonal"] <= F.col("diagonal") + apart),
-            lambda d: F.transform(d["voted"], lambda at: F.struct((d["diagonal"] + at).alias("word"), at.alias("template_at"))),
-        )
+    diagonals = votes.groupBy(*document, *notice, "diagonal").agg(F.bit_or("vote").alias("voted"))
+
+    # Each stretch also holds the diagonals that places in it are made of or compared with.
+    apart = F.when(F.col("whole"), 0).otherwise(F.floor(F.col("pairs") * SLACK)).cast("int")
+    needed = F.when(F.col("whole"), F.col("pairs")).otherwise(F.ceil(F.col("pairs") * least - 1e-9)).cast("int")
+    touched = F.sequence(F.floor((F.col("diagonal") - 2 * apart) / STRETCH), F.floor((F.col("diagonal") + apart) / STRETCH))
+    stretches = (
+        diagonals.withColumn("stretch", F.explode(touched))
+        .groupBy(*document, *notice, "stretch")
+        .agg(F.bit_or("voted").alias("voted"), F.collect_list(F.struct("diagonal", "voted")).alias("lines"))
+        .withColumns({"apart": apart, "needed": needed, "lines": F.when(F.bit_count("voted") >= needed, F.col("lines")).otherwise(F.array())})
     )
-    own = F.size("voted")
     # The most of the template wins, then the most on one diagonal, then the first.
-    rank = F.struct("met", own.alias("own"), (-F.col("diagonal")).alias("first"))
-    places = (
-        diagonals.withColumn("near", F.collect_list(F.struct("diagonal", "voted")).over(near.rangeBetween(0, widest)))
-        .withColumn("met", F.when(F.col("whole") | (F.size("near") == 1), own).otherwise(_in_order(merged)))
-        .drop("near")
-        .withColumn("rank", rank)
-        .withColumn("around", F.collect_list("rank").over(near.rangeBetween(-widest, widest)))
-        .withColumn("best", F.array_max(F.filter("around", lambda r: F.abs(F.col("diagonal") + r["first"]) <= apart)))
-        .withColumn("coverage", F.col("met") / F.col("pairs"))
-    )
-    found = (F.col("template") >= 0) & F.when(F.col("whole"), F.col("coverage") == 1).otherwise((F.col("coverage") >= least) & (F.col("rank") == F.col("best")))
-    place = F.struct(F.col("diagonal").cast("long").alias("start"), "label", "exact", "coverage")
+    ranks = F.transform("lines", lambda d: F.struct(_met(F.col("lines"), d).alias("met"), F.bit_count(d["voted"]).alias("own"), (-d["diagonal"]).alias("first")))
+
+    def is_place(rank: Column) -> Column:
+        better = F.exists("ranks", lambda r: (F.abs(r["first"] - rank["first"]) <= F.col("apart")) & (r > rank))
+        return (F.floor(-rank["first"] / STRETCH) == F.col("stretch")) & (rank["met"] >= F.col("needed")) & ~better
+
+    def place(rank: Column) -> Column:
+        return F.struct((-rank["first"]).cast("long").alias("start"), F.col("label").alias("label"), F.col("exact").alias("exact"), (rank["met"] / F.col("pairs")).alias("coverage"))
+
+    found = F.when(F.col("template") >= 0, F.transform(F.filter("ranks", is_place), place)).otherwise(F.array())
     return (
-        places.groupBy(*document)
-        .agg(F.sort_array(F.collect_list(F.when(found, place))).alias("places"), F.max(F.when(found, F.col("coverage"))).alias("score"))
-        .select("doc_id", F.col("n_words").cast("long").alias("n_words"), "places", F.coalesce("score", F.lit(0.0)).alias("score"))
+        stretches.withColumn("ranks", ranks)
+        .groupBy(*document)
+        .agg(F.sort_array(F.flatten(F.collect_list(found))).alias("places"))
+        .select("doc_id", F.col("n_words").cast("long").alias("n_words"), "places", F.coalesce(F.array_max(F.transform("places", lambda p: p["coverage"])), F.lit(0.0)).alias("score"))
     )
