@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,18 +15,40 @@ EDGES_IN_TASK = 500_000
 SHARES = 32
 
 
+def _stars(batches: Iterator) -> Iterator:
+    """What a task's edges hang together, as an edge from each node to the smallest one that it leads to."""
+    import numpy as np
+    import pandas as pd
+
+    parts = [edges for edges in batches if len(edges)]
+    if not parts:
+        return
+    edges = pd.concat(parts, ignore_index=True)
+    names, ends = np.unique(np.concatenate([edges["node"].to_numpy(), edges["other"].to_numpy()]), return_inverse=True)
+    least = np.arange(len(names))
+    one, two = ends[: len(edges)], ends[len(edges) :]
+    while (apart := least[one] != least[two]).any():
+        one, two = least[one[apart]], least[two[apart]]
+        np.minimum.at(least, np.maximum(one, two), np.minimum(one, two))
+        while (least[least] != least).any():
+            least = least[least]
+    hung = np.flatnonzero(least != np.arange(len(names)))
+    yield pd.DataFrame({"node": names[hung], "other": names[least[hung]]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The connected component of every node that has an edge.
 
     ``edges`` has ``src`` and ``dst``, in any direction and with any repeats.
     Returns ``id`` and ``component``, the smallest id of the node's component.
 
-    Alternates two steps until nothing changes: each node links its larger
-    neighbours to its smallest one, then its smaller neighbours. Edges thereby
-    gather in stars round the smallest nodes; a chain of n nodes takes about log n
-    rounds. The number of edges never grows. Each round is written out and uses as many
-    tasks as there are edges for; the edges of a node are dealt to several of them, which
-    exchange only their minima.
+    First each task turns the edges that it is dealt, ``EDGES_IN_TASK`` at most, into stars
+    round the smallest nodes. Where the edges need more tasks than one, two steps then alternate
+    until nothing changes: each node links its larger neighbours to its smallest one, then its
+    smaller neighbours. Edges thereby gather in stars round the smallest nodes; a chain of
+    n nodes takes about log n rounds. The number of edges never grows. Each round is written
+    out and uses as many tasks as there are edges for; the edges of a node are dealt to several
+    of them, which exchange only their minima.
     """
 
     def towards_smallest(pairs: DataFrame) -> DataFrame:
@@ -39,9 +63,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     larger, smaller = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")
     links = stored(edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct(), "edges")
+    dealt = 1 + links.count() // EDGES_IN_TASK
+    links = stored(links.repartition(dealt).mapInPandas(_stars, links.schema), "edges")
     tasks = 1 + 2 * links.count() // EDGES_IN_TASK
     state = None
-    while True:
+    while dealt > 1:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = towards_smallest(both).where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("least").alias("other"))
         small = towards_smallest(distinct(large))
