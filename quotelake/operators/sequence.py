@@ -141,36 +141,81 @@ def range_window(
     time_col: str,
     window_seconds: int,
     bucket_seconds: int,
-    aggs: dict[str, Callable[[Column], Column]],
+    aggs: dict[str, str | Callable[[Column], Column]],
     value: str,
 ) -> DataFrame:
     """Aggregates of ``value`` over ``(t - window, t]`` per key, for every row.
 
-    Rows are split into ``(key, time bucket)`` partitions; each bucket also gets
-    the rows of the previous bucket that fall inside the window of its first
-    rows (the halo), so the frame is complete without one task per key. The
-    halo is ``window / bucket`` of the data; choose ``bucket >= window``.
+    ``aggs`` maps an output column to ``"count"``, ``"avg"`` or ``"stddev_samp"``,
+    or to a function of the value column for any other aggregate. If all are
+    names, the cost per row does not depend on how many rows a window holds
+    (``_merged_window``). Functions read each row's whole window again, so keep
+    them for sparse series.
+
+    For functions, rows are split into ``(key, time bucket)`` partitions; each
+    bucket also gets the rows of the previous bucket that fall inside the window
+    of its first rows (the halo), so the frame is complete without one task per
+    key. The halo is ``window / bucket`` of the data; choose ``bucket >= window``.
     """
     if bucket_seconds < window_seconds:
         raise ValueError("bucket_seconds must be at least window_seconds")
-    us = F.unix_micros(F.col(time_col))
-    bucket_us = bucket_seconds * 1_000_000
     window_us = window_seconds * 1_000_000
-    b = F.floor(us / F.lit(bucket_us)).cast("long")
-    own = df.withColumn("_b", b).withColumn("_own", F.lit(True))
-    halo = (
-        df.withColumn("_b", b + 1)
-        .where(us > F.col("_b") * F.lit(bucket_us) - F.lit(window_us))
-        .withColumn("_own", F.lit(False))
-    )
-    both = own.unionByName(halo).withColumn("_us", us)
+    if all(isinstance(fn, str) for fn in aggs.values()):
+        return _merged_window(df, keys, time_col, window_us, aggs, value)
+    both = _with_halo(df, time_col, window_us, bucket_seconds * 1_000_000)
     w = Window.partitionBy(*keys, "_b").orderBy("_us").rangeBetween(-(window_us - 1), 0)
     out = both
     for name, fn in aggs.items():
-        out = out.withColumn(name, fn(F.col(value)).over(w))
+        out = out.withColumn(name, (getattr(F, fn) if isinstance(fn, str) else fn)(F.col(value)).over(w))
     return out.where(F.col("_own")).drop("_b", "_own", "_us")
 
 
+def _with_halo(df: DataFrame, time_col: str, window_us: int, bucket_us: int) -> DataFrame:
+    """Each row in its own time bucket ``_b`` (``_own``) and in the next one if windows there reach back to it."""
+    us = F.unix_micros(F.col(time_col))
+    first, last = (t - F.pmod(t, F.lit(bucket_us)) for t in (us, us + F.lit(window_us - 1)))
+    # explode_outer keeps rows without a time
+    out = df.select("*", us.alias("_us"), F.explode_outer(F.sequence(first, last, F.lit(bucket_us))).alias("_b"))
+    return out.withColumn("_own", F.coalesce(F.col("_b") <= F.col("_us"), F.lit(True)))
+
+
+def _merged_window(
+    df: DataFrame, keys: Sequence[str], time_col: str, window_us: int, aggs: dict[str, str], value: str
+) -> DataFrame:
+    """``range_window`` for counts, means and standard deviations, at a constant cost per row.
+
+    Time is cut into buckets as long as the window, so a window is the end of
+    one bucket and the start of the next. Both parts are running aggregates, one
+    forwards and one backwards in time, and are merged per row. Nothing is ever
+    subtracted, so one extreme value does not blur the windows after it.
+    """
+    both = _with_halo(df, time_col, window_us, window_us)
+    # the time at which a row enters the windows of its own bucket, or leaves those of the next
+    both = both.withColumn("_at", F.when(F.col("_own"), F.col("_us")).otherwise(F.col("_us") + F.lit(window_us)))
+    part = Window.partitionBy(*keys, "_b")
+    started = part.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    # latest first, as Spark only keeps running aggregates for frames that begin at the first row
+    staying = part.orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    number = F.col(value).cast("double")
+    for side, w, v in (("new", started, F.when(F.col("_own"), number)), ("old", staying, F.when(~F.col("_own"), number))):
+        both = both.withColumns({
+            f"_n_{side}": F.count(v).over(w),
+            f"_sum_{side}": F.coalesce(F.sum(v).over(w), F.lit(0.0)),
+            f"_var_{side}": F.coalesce(F.var_pop(v).over(w), F.lit(0.0)),
+        })
+    n_new, n_old = F.col("_n_new"), F.col("_n_old")
+    n = n_new + n_old
+    apart = F.col("_sum_new") / n_new - F.col("_sum_old") / n_old
+    between = F.when((n_new > 0) & (n_old > 0), apart * apart * n_new * n_old / n).otherwise(0.0)
+    squares = F.col("_var_new") * n_new + F.col("_var_old") * n_old + between
+    merged = {
+        "count": n,
+        "avg": F.when(n > 0, (F.col("_sum_new") + F.col("_sum_old")) / n),
+        "stddev_samp": F.when(n > 1, F.sqrt(squares / (n - 1))),
+    }
+    return both.where(F.col("_own")).select(*df.columns, *[merged[fn].alias(name) for name, fn in aggs.items()])
+
+
 def ema(
     df: DataFrame,
     key: str,

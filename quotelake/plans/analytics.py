@@ -71,7 +71,7 @@ def rolling_volatility_24h(spark: SparkSession, root: str) -> DataFrame:
     r = _log_returns(spark, root)
     out = range_window(
         r, ["id"], "last_updated", _DAY, 7 * _DAY,
-        {"n_returns": lambda c: F.count(c), "_sd": lambda c: F.stddev_samp(c)}, "log_return",
+        {"n_returns": "count", "_sd": "stddev_samp"}, "log_return",
     )
     return out.select(
         "id", "last_updated", "n_returns", F.when(F.col("n_returns") >= 2, F.col("_sd")).alias("vol_24h")
@@ -91,7 +91,7 @@ def moving_average_1h(spark: SparkSession, root: str) -> DataFrame:
     s = _series(spark, root).select("id", "last_updated", "current_price")
     out = range_window(
         s, ["id"], "last_updated", _HOUR, _DAY,
-        {"n_quotes": lambda c: F.count(c), "sma_1h": lambda c: F.avg(c)}, "current_price",
+        {"n_quotes": "count", "sma_1h": "avg"}, "current_price",
     )
     return out.select("id", "last_updated", "n_quotes", "sma_1h")
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -88,3 +89,29 @@ def test_nearest_rank(spark):
         xs = sorted(x for k, x in rows if k == g)
         n = len(xs)
         assert got[g] == (xs[math.ceil(n / 2) - 1], xs[math.ceil(0.99 * n) - 1])
+
+
+def test_range_window_reads_dense_series_once(spark):
+    """A window of every row so far: frames that are read again for each row would take minutes here."""
+    n = 300_000
+    df = spark.range(n).select(
+        F.lit("a").alias("id"), F.timestamp_millis(F.col("id") * 100).alias("t"), (F.col("id") % 2).cast("double").alias("v")
+    )
+    start = time.monotonic()
+    out = range_window(df, ["id"], "t", 86_400, 7 * 86_400, {"n": "count", "m": "avg", "sd": "stddev_samp"}, "v")
+    last = out.orderBy(F.col("t").desc()).first()
+    assert time.monotonic() - start < 60
+    assert last.n == n and last.m == 0.5 and math.isclose(last.sd, math.sqrt(0.25 * n / (n - 1)))
+
+
+def test_range_window_by_name_equals_functions(spark):
+    df, _ = _series(spark)
+    # values that are missing, equal times, and one value far above the others
+    df = df.drop("_b").withColumn("v", F.when(F.col("v") > 99, 1e12).when(F.col("v") > 20, F.col("v")))
+    df = df.unionByName(df.where("v < 40"))
+    by_name = range_window(df, ["id"], "t", 3_600, 21_600, {"n": "count", "m": "avg", "sd": "stddev_samp"}, "v")
+    functions = {"n": F.count, "m": F.avg, "sd": F.stddev_samp}
+    want = range_window(df, ["id"], "t", 3_600, 21_600, functions, "v")
+    got, want = (x.orderBy("id", "t", "v").toPandas() for x in (by_name, want))
+    assert len(got) == df.count()
+    pd.testing.assert_frame_equal(got, want, rtol=1e-9)
