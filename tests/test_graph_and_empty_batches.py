@@ -76,3 +76,9 @@ def test_streams_without_any_message(spark, scratch):
     assert loading.snapshot_stream_publish(spark, scratch).count() == 0
     assert loading.foreach_batch(spark, scratch).count() == 0
     assert loading.topic_scan(spark, scratch).count() == 0
+
+
+def test_kmeans_trains_on_stored_features(spark, sf001):
+    """The result no longer depends on the log, so training and output do not decode it again."""
+    out = models.asset_kmeans(spark, sf001)
+    assert out.count() > 0 and not any("quote_messages" in f for f in out.inputFiles())
