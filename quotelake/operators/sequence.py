@@ -7,9 +7,9 @@ run the window inside ``(key, bucket)``, and carry what crosses a bucket border
 from a per-bucket summary. The summary has one row per key and bucket, so the
 only per-key window runs over bucket counts, not over data rows.
 
-The summary is joined back on ``(key, bucket)``; the window then reuses the
-join's partitioning, so the data is shuffled once. When the summary is small,
-adaptive execution turns the join into a broadcast after measuring it.
+For neighbours, the summary is joined back on ``(key, bucket)``; the window then
+reuses the join's partitioning, so the data is shuffled once. When the summary is
+small, adaptive execution turns the join into a broadcast after measuring it.
 """
 
 from __future__ import annotations
@@ -86,15 +86,14 @@ def with_running(
     agg = {"max": F.max, "sum": F.sum}[how]
     summary = df.groupBy(*part).agg(agg(col).alias("_bucket_agg"))
     ws = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*part, agg("_bucket_agg").over(ws).alias("_carry"))
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    local = agg(col).over(w)
-    joined = df.join(summary, part, "left")
-    if how == "max":
-        value = F.greatest(local, F.col("_carry"))
-    else:
-        value = F.coalesce(local, F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
-    return joined.withColumn(out, value).select(*df.columns, out)
+    # the carry enters its bucket as a first row, so rows are sorted once, not for a join and again for the window
+    carries = summary.select(*part, agg("_bucket_agg").over(ws).alias("_carry"), F.lit(False).alias("_is_row"))
+    both = df.withColumn("_is_row", F.lit(True)).unionByName(carries, allowMissingColumns=True)
+    w = Window.partitionBy(*part).orderBy("_is_row", *order)
+    value = agg(F.coalesce("_carry", col)).over(w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
+    if how == "sum":
+        value = F.coalesce(value, F.lit(0))
+    return both.withColumn(out, value).where("_is_row").select(*df.columns, out)
 
 
 def nearest_rank(

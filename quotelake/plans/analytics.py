@@ -249,24 +249,17 @@ def reported_change_check(spark: SparkSession, root: str) -> DataFrame:
     hours after its own time as a candidate, and each quote takes the running
     maximum candidate seen so far.
     """
-    extra = (("price_change_percentage_24h", T.DoubleType()),)
-    cq = clean_quote_set(messages(spark, root), extra=extra).select(
-        "id", "last_updated", "current_price", F.col("price_change_percentage_24h").alias("reported")
-    )
-    shifted = F.col("last_updated") + F.expr("INTERVAL 24 HOURS")
-    cands = cq.select(
-        "id", shifted.alias("_t"), F.lit(0).alias("_kind"),
-        F.struct(F.col("last_updated").alias("t"), F.col("current_price").alias("p")).alias("_cand"),
-        F.lit(None).cast("timestamp").alias("last_updated"), F.lit(None).cast("double").alias("current_price"),
-        F.lit(None).cast("double").alias("reported"),
-    )
-    targets = cq.select(
-        "id", F.col("last_updated").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("struct<t:timestamp,p:double>").alias("_cand"), "last_updated", "current_price", "reported",
-    )
-    seq = cands.unionByName(targets).withColumn("_day", day_bucket("_t"))
+    reported = "price_change_percentage_24h"
+    cq = clean_quote_set(messages(spark, root), extra=((reported, T.DoubleType()),), only=("current_price", reported))
+    # kind 0: the quote as a candidate, kind 1: the quote to check
+    seq = cq.withColumnRenamed(reported, "reported").select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_kind"))
+    is_cand = F.col("_kind") == 0
+    seq = seq.where(is_cand | F.col("reported").isNotNull()).withColumns({
+        "_t": F.when(is_cand, F.col("last_updated") + F.expr("INTERVAL 24 HOURS")).otherwise(F.col("last_updated")),
+        "_cand": F.when(is_cand, F.struct(F.col("last_updated").alias("t"), F.col("current_price").alias("p"))),
+    }).withColumn("_day", day_bucket("_t"))
     run = with_running(seq, ["id"], ["_t", "_kind"], "_day", "_cand", "_ref", how="max")
-    out = run.where((F.col("_kind") == 1) & F.col("reported").isNotNull() & F.col("_ref").isNotNull())
+    out = run.where((F.col("_kind") == 1) & F.col("_ref").isNotNull())
     computed = 100 * (F.col("current_price") / F.col("_ref.p") - 1)
     return out.select("id", "last_updated", "reported", computed.alias("computed"), (F.col("reported") - computed).alias("diff"))
 

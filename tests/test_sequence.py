@@ -115,3 +115,9 @@ def test_range_window_by_name_equals_functions(spark):
     got, want = (x.orderBy("id", "t", "v").toPandas() for x in (by_name, want))
     assert len(got) == df.count()
     pd.testing.assert_frame_equal(got, want, rtol=1e-9)
+
+
+def test_running_max_sorts_rows_once(spark):
+    df, _ = _series(spark)
+    run = with_running(df, ["id"], ["t"], "_b", "v", "run")
+    assert "Join" not in run._jdf.queryExecution().optimizedPlan().toString()
